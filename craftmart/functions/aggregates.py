@@ -51,12 +51,25 @@ def median_days_rounded(median: str) -> Column:
     return F.round(F.col(median), 1).cast(schemas.MEDIAN_DAYS)
 
 
-def status_counts(status: str = "order_status") -> list[Column]:
-    """One exact-match count per status; 0, never NULL, when none matches."""
-    return [F.count_if(F.col(status) == F.lit(value)).alias(name)
+def _count_where(cond: Column, weight: str | None) -> Column:
+    if weight is None:
+        return F.count_if(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
+
+
+def status_counts(status: str = "order_status", weight: str | None = None) -> list[Column]:
+    """One exact-match count per status; 0, never NULL, when none matches.
+    With ``weight``, rows are pre-counted groups and their weights are summed."""
+    return [_count_where(F.col(status) == F.lit(value), weight).alias(name)
             for value, name in STATUSES.items()]
 
 
-def not_done_count(status: str = "order_status") -> Column:
+def not_done_count(status: str = "order_status", weight: str | None = None) -> Column:
     """Non-NULL statuses other than 'done'; odd spellings count, NULLs do not."""
-    return F.count_if(F.col(status) != F.lit(DONE)).alias("count_order_not_done")
+    return _count_where(F.col(status) != F.lit(DONE), weight).alias("count_order_not_done")
+
+
+def weighted_median_days(days: str, weight: str) -> Column:
+    """The exact interpolated median of durations given as (value, count)
+    pairs: the same result as the median over the expanded rows."""
+    return F.percentile(F.col(days), F.lit(0.5), F.col(weight))

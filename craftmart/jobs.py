@@ -19,9 +19,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from craftmart.operators import quality
+from craftmart.operators.merge import STATE, assign_ids, max_id
+from craftmart.plans import checks, load, pipeline, staging
+from craftmart.plans import incremental as inc
 from craftmart.plans import report as rep
-from craftmart.plans.tables import read_star
+from craftmart.plans.tables import read_sources, read_star
 from craftmart.session import new_work_dir
+from craftmart.streaming import daily, monitor
 from craftmart.sources.warehouse import Warehouse
 
 DEFAULT_MARK = dt.datetime(2024, 1, 1)
@@ -136,3 +141,275 @@ def approx_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct ordering customers per month (HyperLogLog++)."""
     return _lines(spark, folder).groupBy("report_period").agg(
         F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("approx_customers"))
+
+
+# -- raw extracts and their checks -------------------------------------------------
+
+def scan_source_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order extract under its declared schema, every row as delivered."""
+    return read_sources(spark, folder)[0]
+
+
+def scan_source_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw customer extract under its declared schema, every row as delivered."""
+    return read_sources(spark, folder)[1]
+
+
+def scan_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact under its declared schema."""
+    return read_star(spark, folder).fact
+
+
+def source_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of both extracts and whether each holds data."""
+    orders, customers = read_sources(spark, folder)
+    return quality.presence({"craft_products_orders": orders, "source_customers": customers})
+
+
+def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows whose four ids repeat, sorted for review."""
+    return checks.duplicate_orders(read_sources(spark, folder)[0])
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows whose id, email, name and birthday repeat, sorted for review."""
+    return checks.duplicate_customers(read_sources(spark, folder)[1])
+
+
+def key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order row with the size of its four-id key group."""
+    return checks.key_multiplicity(read_sources(spark, folder)[0])
+
+
+def customer_birthday_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.customer_birthday_range(read_sources(spark, folder)[1])
+
+
+def craftsman_birthday_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.craftsman_birthday_range(read_sources(spark, folder)[0])
+
+
+def implausible_birthdays(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                          min_age: int = DEFAULT_MIN_AGE) -> DataFrame:
+    """Customers and craftsmen born in the future or under the age limit."""
+    orders, customers = read_sources(spark, folder)
+    return checks.implausible_birthdays(orders, customers, as_of, min_age)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Required-column NULLs and repeated ids in both extracts, per rule."""
+    return quality.constraint_report(*read_sources(spark, folder))
+
+
+def check_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts, repeated key groups and birthday extremes of both extracts."""
+    return checks.check_source(*read_sources(spark, folder))
+
+
+# -- staging ------------------------------------------------------------------------
+
+def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.latest_orders(read_sources(spark, folder)[0])
+
+
+def latest_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.latest_customers(read_sources(spark, folder)[1])
+
+
+def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_orders(*read_sources(spark, folder))
+
+
+def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.orphan_orders(*read_sources(spark, folder))
+
+
+def quarantine_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest order versions the load cannot take, with the reason."""
+    return staging.quarantine(staging.staged_with_reasons(*read_sources(spark, folder)))
+
+
+def distinct_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """One product tuple per product natural key, ready for the merge."""
+    return staging.product_tuples(staging.usable_rows(*read_sources(spark, folder)))
+
+
+def stage_facts(spark: SparkSession, folder: str,
+                batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    return staging.stage_facts(staging.usable_rows(*read_sources(spark, folder)), batch_ts)
+
+
+def fact_key_collisions(spark: SparkSession, folder: str,
+                        batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    return staging.fact_key_collisions(stage_facts(spark, folder, batch_ts))
+
+
+# -- merges and the load ------------------------------------------------------------
+
+def _merged_dimension(spark: SparkSession, folder: str, name: str, merge,
+                      batch_ts: dt.datetime, touch_unchanged: bool = False) -> DataFrame:
+    """Merge the batch into one dimension, store it as a new version and
+    return the stored table."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, f"merge-{name}"), folder)
+    rows = staging.usable_rows(*read_sources(spark, folder))
+    merged = merge(wh.read(name), rows, batch_ts, touch_unchanged=touch_unchanged)
+    wh.write(name, merged.drop(STATE))
+    return wh.read(name)
+
+
+def merge_craftsmen(spark: SparkSession, folder: str,
+                    batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    return _merged_dimension(spark, folder, "d_craftsman", load.merge_craftsmen, batch_ts) \
+        .select("craftsman_id", "craftsman_name", "craftsman_email", "craftsman_address",
+                "craftsman_birthday", "load_dttm")
+
+
+def merge_products(spark: SparkSession, folder: str,
+                   batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    return _merged_dimension(spark, folder, "d_product", load.merge_products, batch_ts) \
+        .select("product_id", "product_name", "product_description", "product_price",
+                "product_type", "load_dttm")
+
+
+def merge_customers(spark: SparkSession, folder: str,
+                    batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    return _merged_dimension(spark, folder, "d_customer", load.merge_customers, batch_ts) \
+        .select("customer_id", "customer_name", "customer_email", "customer_address",
+                "customer_birthday", "load_dttm")
+
+
+def upsert(spark: SparkSession, folder: str,
+           batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """The generic upsert on the craftsman dimension, restamping every match."""
+    return _merged_dimension(spark, folder, "d_craftsman", load.merge_craftsmen, batch_ts,
+                             touch_unchanged=True) \
+        .select("craftsman_id", "craftsman_name", "craftsman_email", "craftsman_address",
+                "craftsman_birthday", "load_dttm")
+
+
+def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """New customer tuples numbered above the dimension's largest id."""
+    dim = read_star(spark, folder).customers
+    tuples = staging.customer_tuples(staging.usable_rows(*read_sources(spark, folder)))
+    new = tuples.join(dim.select(*staging.CUSTOMER_KEY), staging.CUSTOMER_KEY, "left_anti")
+    return assign_ids(new.select(*staging.CUSTOMER_KEY), "customer_id",
+                      max_id(dim, "customer_id"), staging.CUSTOMER_KEY)
+
+
+def _loaded(spark: SparkSession, folder: str, purpose: str,
+            batch_ts: dt.datetime) -> tuple[Warehouse, DataFrame]:
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, purpose), folder)
+    counts = load.load_warehouse(wh, *read_sources(spark, folder), batch_ts)
+    return wh, counts
+
+
+def resolve_keys(spark: SparkSession, folder: str,
+                 batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Fact candidates pointed at the merged dimensions' ids."""
+    wh, _ = _loaded(spark, folder, "resolve-keys", batch_ts)
+    facts = staging.stage_facts(staging.usable_rows(*read_sources(spark, folder)), batch_ts)
+    return load.resolve_keys(facts, wh.read("d_product"), wh.read("d_craftsman"),
+                             wh.read("d_customer")) \
+        .select("source_order_id", "product_id", "craftsman_id", "customer_id",
+                "order_created_date")
+
+
+def merge_orders(spark: SparkSession, folder: str,
+                 batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """The fact after the load, each row showing its dimensions' natural keys."""
+    wh, _ = _loaded(spark, folder, "merge-orders", batch_ts)
+    f = wh.read("f_order")
+    p = wh.read("d_product").select("product_id", *staging.PRODUCT_KEY)
+    c = wh.read("d_craftsman").select("craftsman_id", *staging.CRAFTSMAN_KEY)
+    u = wh.read("d_customer").select("customer_id", *staging.CUSTOMER_KEY)
+    return (f.join(p, "product_id", "inner").join(c, "craftsman_id", "inner")
+            .join(u, "customer_id", "inner")
+            .select("order_id", *staging.PRODUCT_KEY, *staging.CRAFTSMAN_KEY,
+                    *staging.CUSTOMER_KEY, "order_created_date", "order_completion_date",
+                    "order_status", "load_dttm"))
+
+
+def load_warehouse(spark: SparkSession, folder: str,
+                   batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Load all source rows as one batch; counts per warehouse table."""
+    return _loaded(spark, folder, "load-warehouse", batch_ts)[1]
+
+
+def reload_same_batch(spark: SparkSession, folder: str,
+                      batch_ts: dt.datetime = DEFAULT_BATCH_TS,
+                      again_ts: dt.datetime = DEFAULT_BATCH_TS + dt.timedelta(days=1)
+                      ) -> DataFrame:
+    """Load the batch, then load it again with a later stamp; the second
+    run's counts (nothing inserted or updated)."""
+    wh, _ = _loaded(spark, folder, "reload", batch_ts)
+    return load.load_warehouse(wh, *read_sources(spark, folder), again_ts)
+
+
+# -- incremental report ---------------------------------------------------------------
+
+def change_delta(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Lines whose fact or a dimension row was loaded after the mark."""
+    return inc.change_delta(*read_star(spark, folder).parts(), mark)
+
+
+def changed_customers(spark: SparkSession, folder: str,
+                      mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Customers with a line changed after the mark."""
+    return inc.changed_customers(change_delta(spark, folder, mark)).select("customer_id")
+
+
+def affected_history(spark: SparkSession, folder: str,
+                     mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Every line of each customer with a line changed after the mark."""
+    return inc.affected_history(*read_star(spark, folder).parts(), mark)
+
+
+def next_watermark(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """The mark a refresh would log: the latest stamp among changed lines."""
+    return inc.next_watermark(change_delta(spark, folder, mark), mark)
+
+
+def recompute_changed(spark: SparkSession, folder: str,
+                      mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Every report month of the customers changed after the mark."""
+    return inc.recompute_changed(*read_star(spark, folder).parts(), mark)
+
+
+def write_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the report under its declared columns and read it back."""
+    return customer_report(spark, folder)
+
+
+def load_and_refresh(spark: SparkSession, folder: str,
+                     batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Check the sources, load them, refresh the report; the report after."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "load-and-refresh"), folder)
+    return pipeline.load_and_refresh(wh, *read_sources(spark, folder), batch_ts)
+
+
+def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sources one delivery day at a time, refreshing after each."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "replay-daily"), folder)
+    return pipeline.replay_daily_loads(wh, *read_sources(spark, folder))
+
+
+# -- streams ----------------------------------------------------------------------------
+
+def stream_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival tallies per delivery date from the order extract read as a stream."""
+    return monitor.run_delivery_monitor(spark, folder, new_work_dir(spark, "delivery-monitor"))
+
+
+def stream_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report kept current from both extracts read as streams, one closed
+    delivery date at a time."""
+    root = new_work_dir(spark, "daily-report-stream")
+    wh = Warehouse.from_folder(spark, f"{root}/warehouse", folder)
+    return daily.run_daily_report(spark, folder, wh, f"{root}/stream")
+
+
+def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact after upserting each micro-batch of orders as it arrives."""
+    root = new_work_dir(spark, "order-upserts")
+    wh = Warehouse.from_folder(spark, f"{root}/warehouse", folder)
+    return daily.run_order_upserts(spark, folder, wh, f"{root}/stream")

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from craftmart.functions.scalar import ntz
+from craftmart.session import materialize
+
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the row's position within the partition below it.
 _POSITION_BITS = 33
@@ -24,20 +27,19 @@ def assign_ids(rows: DataFrame, id_col: str, after: int,
                order_by: Sequence[str]) -> DataFrame:
     """Give each row a unique id ``after + n``, n = 1, 2, ... in ``order_by`` order.
 
-    No single task sees all rows: the rows are range-partitioned on
-    ``order_by``, sorted within partitions and checkpointed (so partition
-    contents are fixed even if a later stage is retried); each row's
-    position within its partition comes from
-    ``monotonically_increasing_id``, and only the per-partition row counts,
-    one small row per partition, are summed into offsets. The ids equal
-    ``after + row_number() over (order by order_by)``, whatever the input
-    partitioning or row order, provided ``order_by`` is unique.
+    No single task sees all rows. The rows are range-partitioned on
+    ``order_by`` and sorted within partitions; each row's partition index
+    and position within it come from ``monotonically_increasing_id`` in that
+    same stage, and the rows are written once to the shared folder, so the
+    positions are fixed whatever later stages retry. Only the per-partition
+    row counts, one small row per partition, are summed into offsets. The
+    ids equal ``after + row_number() over (order by order_by)`` whatever the
+    input partitioning or row order, provided ``order_by`` is unique.
     """
-    ranged = rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by]) \
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
-    ranged = ranged.checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    placed = ranged.withColumn("_mid", mid) \
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_mid", F.monotonically_increasing_id())
+    placed = materialize(ranged, "ids") \
         .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1))
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -115,7 +117,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                             .otherwise(F.col(f"t.{name}")).alias(name))
         elif name == stamp_col:
             out_cols.append(F.when(touched | F.col("t._in_tgt").isNull(),
-                                   F.lit(batch_ts).cast("timestamp_ntz"))
+                                   ntz(batch_ts))
                             .otherwise(F.col(f"t.{name}")).alias(name))
         else:
             out_cols.append(F.col(f"t.{name}").alias(name))
@@ -185,13 +187,14 @@ def update_from(report: DataFrame, rows: DataFrame, keys: Sequence[str],
 
 
 def apply_changes(report: DataFrame, rows: DataFrame, keys: Sequence[str],
-                  id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Insert-or-update in one pass: (next report, the recomputed rows with ids
-    and a ``_merge_state`` of 'inserted' or 'updated').
+                  id_col: str = "id") -> DataFrame:
+    """Insert-or-update in one pass: the next report, with ``_merge_state``
+    'inserted', 'updated' or 'untouched' on each row.
 
     One full outer join between the report and the recomputed rows: matches
-    keep their id and take the new values, unmatched report rows stay,
-    unmatched new rows get ids above the report's largest.
+    keep their id and take every new value (NULLs included), unmatched
+    report rows stay, unmatched new rows get ids above the report's largest
+    in key order. No row is removed.
     """
     keys = list(keys)
     src = rows.select(*[c for c in rows.columns if c != id_col]).withColumn("_hit", F.lit(True))
@@ -213,5 +216,4 @@ def apply_changes(report: DataFrame, rows: DataFrame, keys: Sequence[str],
     existing = merged.filter(F.col(STATE) != "inserted")
     new = assign_ids(merged.filter(F.col(STATE) == "inserted").drop(id_col), id_col,
                      max_id(report, id_col), keys)
-    return existing.unionByName(new.select(*existing.columns)).drop(STATE), \
-        existing.filter(F.col(STATE) == "updated").unionByName(new.select(*existing.columns))
+    return existing.unionByName(new.select(*existing.columns))

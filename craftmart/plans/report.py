@@ -91,15 +91,25 @@ def core_lines(fact: DataFrame, products: DataFrame, craftsmen: DataFrame,
         fn.report_period("order_created_date").alias("report_period"))
 
 
-def monthly_measures(lines: DataFrame) -> DataFrame:
-    """Spend, platform revenue, order count, average price, median completion
-    and status counts per (customer_id, report_period)."""
-    agg = lines.groupBy("customer_id", "report_period").agg(
-        fn.total_spend("product_price").alias("_money"),
-        fn.order_count().alias("count_order"),
-        fn.median_days("completion_days").alias("_median"),
-        *fn.status_counts("order_status"),
-        fn.not_done_count("order_status"))
+SUMMARY_KEYS = ["customer_id", "report_period", "product_type", "craftsman_id",
+                "order_status", "completion_days"]
+
+
+def line_summary(lines: DataFrame) -> DataFrame:
+    """Lines pre-counted per (customer, month, category, craftsman, status,
+    days), with their money and count.
+
+    Every report measure can be finished from this summary, so the fact is
+    scanned, joined and shuffled once, with partial aggregation before the
+    shuffle; the monthly measures and both favourite counts then read the
+    same exchange (Spark reuses it). A wholesale customer's many similar
+    orders collapse here before any per-customer work.
+    """
+    return lines.groupBy(*SUMMARY_KEYS).agg(F.sum("product_price").alias("money"),
+                                            F.count(F.lit(1)).alias("n"))
+
+
+def _finish_measures(agg: DataFrame) -> DataFrame:
     return agg.select(
         "customer_id", "report_period",
         F.col("_money").cast(schemas.MONEY).alias("customer_money"),
@@ -110,6 +120,27 @@ def monthly_measures(lines: DataFrame) -> DataFrame:
         *STATUSES.values(), "count_order_not_done")
 
 
+def monthly_measures(lines: DataFrame) -> DataFrame:
+    """Spend, platform revenue, order count, average price, median completion
+    and status counts per (customer_id, report_period), from lines."""
+    return _finish_measures(lines.groupBy("customer_id", "report_period").agg(
+        fn.total_spend("product_price").alias("_money"),
+        fn.order_count().alias("count_order"),
+        fn.median_days("completion_days").alias("_median"),
+        *fn.status_counts("order_status"),
+        fn.not_done_count("order_status")))
+
+
+def measures_from_summary(summary: DataFrame) -> DataFrame:
+    """The same measures from ``line_summary`` rows (counts are weights)."""
+    return _finish_measures(summary.groupBy("customer_id", "report_period").agg(
+        F.sum("money").alias("_money"),
+        F.sum("n").alias("count_order"),
+        fn.weighted_median_days("completion_days", "n").alias("_median"),
+        *fn.status_counts("order_status", weight="n"),
+        fn.not_done_count("order_status", weight="n")))
+
+
 def with_customer(measures: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach current customer attributes (birthday at midnight); an inner
     join, so months of a customer missing from the dimension drop out."""
@@ -134,20 +165,26 @@ def craftsman_counts(lines: DataFrame, keys=("customer_id",)) -> DataFrame:
     return frequency(lines, list(keys), "craftsman_id")
 
 
-def favourites(lines: DataFrame, top_scope: str = "customer") -> DataFrame:
+def _weighted_frequency(summary: DataFrame, keys: list[str], item: str) -> DataFrame:
+    return summary.groupBy(*keys, item).agg(F.sum("n").alias("n_orders"))
+
+
+def favourites(summary: DataFrame, top_scope: str = "customer") -> DataFrame:
     """The most ordered category and the most used craftsman, per customer
     over their whole history (``top_scope='customer'``) or per customer-month
-    (``'period'``). Ties go to the smallest category (binary order) and the
-    lowest craftsman id."""
+    (``'period'``), from ``line_summary`` rows. Ties go to the smallest
+    category (binary order) and the lowest craftsman id."""
     if top_scope == "customer":
         keys = ["customer_id"]
     elif top_scope == "period":
         keys = ["customer_id", "report_period"]
     else:
         raise ValueError("top_scope must be 'customer' or 'period'")
-    cat = top_per_group(frequency(lines, keys, "product_type"), keys, "product_type") \
+    cat = top_per_group(_weighted_frequency(summary, keys, "product_type"), keys,
+                        "product_type") \
         .select(*keys, F.col("product_type").alias("top_product_category"))
-    craft = top_per_group(frequency(lines, keys, "craftsman_id"), keys, "craftsman_id") \
+    craft = top_per_group(_weighted_frequency(summary, keys, "craftsman_id"), keys,
+                          "craftsman_id") \
         .select(*keys, F.col("craftsman_id").alias("top_craftsman_id"))
     return cat.join(craft, keys, "inner")
 
@@ -155,8 +192,9 @@ def favourites(lines: DataFrame, top_scope: str = "customer") -> DataFrame:
 def report_rows(lines: DataFrame, customers: DataFrame, top_scope: str = "customer") -> DataFrame:
     """Report rows without ids, from core lines and the customer dimension."""
     keys = ["customer_id"] if top_scope == "customer" else ["customer_id", "report_period"]
-    rows = with_customer(monthly_measures(lines), customers).join(
-        favourites(lines, top_scope), keys, "inner")
+    summary = line_summary(lines)
+    rows = with_customer(measures_from_summary(summary), customers).join(
+        favourites(summary, top_scope), keys, "inner")
     return rows.select(*[c for c in schemas.REPORT.names if c != "id"])
 
 

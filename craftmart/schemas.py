@@ -126,6 +126,13 @@ QUARANTINE = _struct(
     ("load_dttm", TimestampNTZType()),
 )
 
+SOURCE_CHECKS = _struct(
+    ("check", StringType()),
+    ("table_name", StringType()),
+    ("value", StringType()),
+    ("checked_at", TimestampNTZType()),
+)
+
 LOAD_COUNTS = _struct(
     ("table_name", StringType()),
     ("rows_before", LongType()),
@@ -201,8 +208,12 @@ QUARANTINE_SPEC = TableSpec(
     "quarantine", QUARANTINE, key=("order_id", "reason", "load_dttm"),
     required=("order_id", "reason", "load_dttm"))
 
+SOURCE_CHECKS_SPEC = TableSpec(
+    "source_checks", SOURCE_CHECKS, key=("check", "table_name", "checked_at"),
+    required=("check", "table_name", "checked_at"))
+
 WAREHOUSE_SPECS = {s.name: s for s in (CRAFTSMAN_SPEC, PRODUCT_SPEC, CUSTOMER_SPEC,
-                                       ORDER_SPEC, QUARANTINE_SPEC)}
+                                       ORDER_SPEC, QUARANTINE_SPEC, SOURCE_CHECKS_SPEC)}
 
 # Row rules for the raw extracts, checked before a load writes anything.
 SOURCE_ORDER_RULES = {

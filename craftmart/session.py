@@ -70,3 +70,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/craftmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder under the shared root and read it
+    back: the lineage is cut (a lost executor re-reads the files instead of
+    recomputing the plan), and the plan runs exactly once, where an eager
+    ``checkpoint()`` would compute it once for the action and again for the
+    checkpoint write."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -37,7 +37,7 @@ CATALOG = StructType([
 
 # Tables whose published versions add up (each load adds a slice) rather
 # than replace one another.
-APPEND_TABLES = frozenset({"quarantine"})
+APPEND_TABLES = frozenset({"quarantine", "source_checks"})
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -113,26 +113,31 @@ class Warehouse:
         return f"{self.root}/{name}/v{stamp}-{uuid.uuid4().hex[:10]}"
 
     def write_unpublished(self, name: str, df: DataFrame, spec: schemas.TableSpec,
-                          check_unique: bool = True) -> str:
+                          check_unique: bool = True, cache: bool = True) -> str:
         """Check and write ``df`` to a new directory; return its path.
 
         Required-column NULLs and repeated keys raise before anything is
-        written. The data is persisted so the check and the write share one
+        written. Unless the caller has persisted ``df`` already (``cache``
+        false), it is persisted so the check and the write share one
         computation.
         """
-        out = schemas.conform(df, spec.schema).persist()
+        out = schemas.conform(df, spec.schema)
+        if cache:
+            out = out.persist()
         try:
             assert_valid(out, spec.required, spec.key if check_unique else (), spec.name)
             path = self._new_dir(name)
             out.write.mode("errorifexists").parquet(path)
         finally:
-            out.unpersist()
+            if cache:
+                out.unpersist()
         return path
 
-    def write(self, name: str, df: DataFrame, check_unique: bool = True) -> str:
+    def write(self, name: str, df: DataFrame, check_unique: bool = True,
+              cache: bool = True) -> str:
         """Write and publish a new version of a warehouse table."""
         spec = schemas.WAREHOUSE_SPECS[name]
-        path = self.write_unpublished(name, df, spec, check_unique)
+        path = self.write_unpublished(name, df, spec, check_unique, cache)
         self._publish(name, path)
         return path
 
@@ -160,17 +165,21 @@ class Warehouse:
     def read_report_version(self, version: str) -> DataFrame:
         return read_table(self.spark, f"{self.root}/report/{version}", schemas.REPORT)
 
-    def write_report(self, df: DataFrame, version: str | None = None) -> str:
+    def write_report(self, df: DataFrame, version: str | None = None,
+                     cache: bool = True) -> str:
         """Check and write a report version; it is not current until logged."""
         version = version or (f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
                               f"-{uuid.uuid4().hex[:10]}")
-        out = schemas.conform(df, schemas.REPORT).persist()
+        out = schemas.conform(df, schemas.REPORT)
+        if cache:
+            out = out.persist()
         try:
             assert_valid(out, schemas.REPORT_SPEC.required, schemas.REPORT_SPEC.key,
                          "customer_report")
             out.write.mode("errorifexists").parquet(f"{self.root}/report/{version}")
         finally:
-            out.unpersist()
+            if cache:
+                out.unpersist()
         return version
 
     def append_log(self, watermark: dt.datetime, report_version: str) -> int:
