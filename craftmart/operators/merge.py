@@ -147,8 +147,8 @@ def flag_existing(df: DataFrame, target: DataFrame, keys: Sequence[str],
     The target side is reduced to distinct keys first, so rows never multiply.
     """
     present = target.select(*keys).distinct().withColumn(name, F.lit(True))
-    return df.join(present, list(keys), "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(False)))
+    return df.join(present, list(keys), "left").select(
+        *[df[c] for c in df.columns], F.coalesce(F.col(name), F.lit(False)).alias(name))
 
 
 def split_by_existence(rows: DataFrame, target: DataFrame,
