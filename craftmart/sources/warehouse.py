@@ -72,7 +72,7 @@ class Warehouse:
         row = [(seq, name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         (self.spark.createDataFrame(row, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
-        self._catalog = None
+        self._catalog = [*self._catalog_rows(), (seq, name, path)]
 
     def attach(self, tables: dict[str, str]) -> "Warehouse":
         """Publish existing table locations (for example an initial extract)
