@@ -71,7 +71,7 @@ def _changed(cols: Sequence[str], left: str, right: str) -> Column:
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], id_col: str, batch_ts: dt.datetime,
            touch_unchanged: bool = True, stamp_col: str = "load_dttm",
-           id_order: Sequence[str] | None = None) -> DataFrame:
+           id_order: Sequence[str] | None = None, after: int | None = None) -> DataFrame:
     """MERGE ``source`` into ``target`` on ``keys``.
 
     * A target row whose key matches takes the source's ``update_cols``,
@@ -83,6 +83,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     * A NULL in a key never matches. Two source rows with one key fail the
       merge.
 
+    ``after`` is the target's largest id when the caller knows it.
     The result carries ``_merge_state``: 'inserted', 'updated', 'unchanged'
     (matched, same values) or 'untouched' (no source row).
     """
@@ -124,8 +125,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     merged = joined.select(*out_cols, state.alias(STATE))
     existing = merged.filter(F.col(STATE) != "inserted")
     inserted = merged.filter(F.col(STATE) == "inserted")
-    new_rows = assign_ids(inserted.drop(id_col), id_col, max_id(target, id_col),
-                          id_order or keys)
+    after = max_id(target, id_col) if after is None else after
+    new_rows = assign_ids(inserted.drop(id_col), id_col, after, id_order or keys)
     return existing.unionByName(new_rows.select(*existing.columns))
 
 

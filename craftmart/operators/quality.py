@@ -110,28 +110,36 @@ def violations(df: DataFrame, table_name: str, not_null: Sequence[str],
 
 
 def assert_valid(df: DataFrame, required: Sequence[str], key: Sequence[str],
-                 what: str) -> None:
+                 what: str, extra: dict[str, Column] | None = None):
     """Raise ``ConstraintViolation`` if a required column holds a NULL or the
-    key repeats. One grouped pass computes both; only one summary row comes
-    back to the driver."""
-    null_flags: list[Column] = [F.count_if(F.col(c).isNull()).alias(f"null_{c}")
-                                for c in required]
+    key repeats; return the summary row, with any ``extra`` aggregates.
+
+    One aggregation computes everything: NULL counts with ``count_if``, and
+    repeated keys as the row count minus the distinct key count (Spark
+    plans the distinct count as a two-level aggregation, partial before the
+    shuffle). Only the one summary row reaches the driver.
+    """
+    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     if key:
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), *null_flags)
-        summary = per_key.agg(
-            F.count_if(F.col("_n") > 1).alias("_repeated_keys"),
-            *[F.sum(f"null_{c}").alias(f"null_{c}") for c in required])
-    else:
-        summary = df.agg(F.lit(0).alias("_repeated_keys"), *null_flags)
-    row = summary.collect()[0].asDict()
+        any_null = F.lit(False)
+        for k in key:
+            any_null = any_null | F.col(k).isNull()
+        aggs.append(F.count_distinct(*[F.col(k) for k in key]).alias("_keys"))
+        aggs.append(F.count_if(any_null).alias("_key_null_rows"))
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
+    aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
+    row = df.agg(*aggs).collect()[0]
     problems = []
-    if row["_repeated_keys"]:
-        problems.append(f"{row['_repeated_keys']} repeated key(s) on {tuple(key)}")
+    if key:
+        repeated = row["_rows"] - row["_keys"] - row["_key_null_rows"]
+        if repeated > 0:
+            problems.append(f"{repeated} row(s) repeat a key on {tuple(key)}")
     for c in required:
-        if row.get(f"null_{c}"):
-            problems.append(f"{row[f'null_{c}']} NULL(s) in {c}")
+        if row[f"_null_{c}"]:
+            problems.append(f"{row[f'_null_{c}']} NULL(s) in {c}")
     if problems:
         raise ConstraintViolation(f"{what}: " + "; ".join(problems))
+    return row
 
 
 def constraint_report(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from craftmart import schemas
 from craftmart.functions import ntz
 from craftmart.operators.dedup import pick_per_key
-from craftmart.operators.merge import STATE, merge_counts, upsert
+from craftmart.operators.merge import STATE, upsert
 from craftmart.plans import staging
 from craftmart.session import materialize
 from craftmart.sources.warehouse import Warehouse
@@ -29,28 +29,29 @@ class StaleBatch(ValueError):
 
 
 def merge_dimension(dim: DataFrame, tuples: DataFrame, spec: schemas.TableSpec,
-                    batch_ts: dt.datetime, touch_unchanged: bool = False) -> DataFrame:
+                    batch_ts: dt.datetime, touch_unchanged: bool = False,
+                    after: int | None = None) -> DataFrame:
     """Upsert natural-key tuples into a type-1 dimension (with ``_merge_state``)."""
     return upsert(dim, tuples, spec.natural_key, spec.update_cols, spec.id_col, batch_ts,
-                  touch_unchanged=touch_unchanged)
+                  touch_unchanged=touch_unchanged, after=after)
 
 
 def merge_craftsmen(dim: DataFrame, rows: DataFrame, batch_ts: dt.datetime,
-                    touch_unchanged: bool = False) -> DataFrame:
+                    touch_unchanged: bool = False, after: int | None = None) -> DataFrame:
     return merge_dimension(dim, staging.craftsman_tuples(rows), schemas.CRAFTSMAN_SPEC,
-                           batch_ts, touch_unchanged)
+                           batch_ts, touch_unchanged, after)
 
 
 def merge_products(dim: DataFrame, rows: DataFrame, batch_ts: dt.datetime,
-                   touch_unchanged: bool = False) -> DataFrame:
+                   touch_unchanged: bool = False, after: int | None = None) -> DataFrame:
     return merge_dimension(dim, staging.product_tuples(rows), schemas.PRODUCT_SPEC,
-                           batch_ts, touch_unchanged)
+                           batch_ts, touch_unchanged, after)
 
 
 def merge_customers(dim: DataFrame, rows: DataFrame, batch_ts: dt.datetime,
-                    touch_unchanged: bool = False) -> DataFrame:
+                    touch_unchanged: bool = False, after: int | None = None) -> DataFrame:
     return merge_dimension(dim, staging.customer_tuples(rows), schemas.CUSTOMER_SPEC,
-                           batch_ts, touch_unchanged)
+                           batch_ts, touch_unchanged, after)
 
 
 def resolve_keys(facts: DataFrame, products: DataFrame, craftsmen: DataFrame,
@@ -78,12 +79,12 @@ def fact_source(resolved: DataFrame) -> DataFrame:
 
 
 def merge_orders(fact: DataFrame, resolved: DataFrame, batch_ts: dt.datetime,
-                 touch_unchanged: bool = False) -> DataFrame:
+                 touch_unchanged: bool = False, after: int | None = None) -> DataFrame:
     """Upsert resolved candidates into the fact (with ``_merge_state``):
     status and completion date overwrite, NULLs included."""
     spec = schemas.ORDER_SPEC
     return upsert(fact, fact_source(resolved), spec.natural_key, spec.update_cols,
-                  spec.id_col, batch_ts, touch_unchanged=touch_unchanged)
+                  spec.id_col, batch_ts, touch_unchanged=touch_unchanged, after=after)
 
 
 def max_stamp(wh: Warehouse) -> dt.datetime | None:
@@ -96,16 +97,27 @@ def max_stamp(wh: Warehouse) -> dt.datetime | None:
     return out.agg(F.max("m")).collect()[0][0]
 
 
-def _write_merged(wh: Warehouse, name: str, merged: DataFrame,
-                  check_unique: bool = True) -> DataFrame:
-    """Persist a merge result, take its counts, write and publish the table."""
-    merged = merged.persist()
-    try:
-        counts = merge_counts(merged, name).collect()
-        wh.write(name, merged.drop(STATE), check_unique=check_unique, cache=False)
-    finally:
-        merged.unpersist()
-    return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)
+def _merge_table(wh: Warehouse, name: str, merge, batch_ts: dt.datetime,
+                 check_unique: bool = True) -> DataFrame:
+    """Merge into table ``name``, write and check the new version, publish it,
+    and return its counts.
+
+    The counts ride on the check's one scan of the written files: rows above
+    the old largest id were inserted; older rows carrying this load's stamp
+    were updated (the stamp is later than any stored one, and unchanged
+    matches keep their stamps).
+    """
+    spec = schemas.WAREHOUSE_SPECS[name]
+    after = wh.max_id(name)
+    merged = merge(wh.read(name), after)
+    old = F.col(spec.id_col) <= F.lit(after)
+    row = wh.write_then_check(name, merged.drop(STATE), check_unique=check_unique, extra={
+        "rows_before": F.count_if(old),
+        "inserted": F.count_if(~old),
+        "updated": F.count_if(old & (F.col("load_dttm") == ntz(batch_ts))),
+    })
+    counts = (name, row["rows_before"], row["inserted"], row["updated"], row["_rows"])
+    return wh.spark.createDataFrame([counts], schemas.LOAD_COUNTS)
 
 
 def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
@@ -126,21 +138,25 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     # writing it once to the shared folder cuts the lineage back to the raw
     # extracts, so a lost executor does not re-run the deduplication.
     staged = materialize(staging.staged_with_reasons(orders, customers), "staged-batch")
-    wh.write("quarantine", staging.quarantine(staged)
-             .withColumn("load_dttm", ntz(batch_ts)), check_unique=False)
+    wh.write_then_check("quarantine", staging.quarantine(staged)
+                        .withColumn("load_dttm", ntz(batch_ts)), check_unique=False)
     rows = staging.usable(staged)
 
     counts = [
-        _write_merged(wh, "d_craftsman", merge_craftsmen(wh.read("d_craftsman"), rows, batch_ts)),
-        _write_merged(wh, "d_product", merge_products(wh.read("d_product"), rows, batch_ts)),
-        _write_merged(wh, "d_customer", merge_customers(wh.read("d_customer"), rows, batch_ts)),
+        _merge_table(wh, "d_craftsman",
+                     lambda t, after: merge_craftsmen(t, rows, batch_ts, after=after), batch_ts),
+        _merge_table(wh, "d_product",
+                     lambda t, after: merge_products(t, rows, batch_ts, after=after), batch_ts),
+        _merge_table(wh, "d_customer",
+                     lambda t, after: merge_customers(t, rows, batch_ts, after=after), batch_ts),
     ]
     resolved = resolve_keys(staging.stage_facts(rows, batch_ts), wh.read("d_product"),
                             wh.read("d_craftsman"), wh.read("d_customer"))
     # Existing order ids are unique already and new ones are numbered above
-    # the old maximum, so the fact write skips the whole-table key check.
-    counts.append(_write_merged(wh, "f_order", merge_orders(wh.read("f_order"), resolved,
-                                                            batch_ts), check_unique=False))
+    # the old maximum, so the fact check skips the whole-table key shuffle.
+    counts.append(_merge_table(wh, "f_order",
+                               lambda t, after: merge_orders(t, resolved, batch_ts, after=after),
+                               batch_ts, check_unique=False))
     out = counts[0]
     for frame in counts[1:]:
         out = out.unionByName(frame)

@@ -33,6 +33,7 @@ CATALOG = StructType([
     StructField("table_name", StringType(), True),
     StructField("path", StringType(), True),
     StructField("published_at", TimestampNTZType(), True),
+    StructField("max_id", LongType(), True),
 ])
 
 # Tables whose published versions add up (each load adds a slice) rather
@@ -60,24 +61,35 @@ class Warehouse:
         self._catalog: list[tuple[int, str, str]] | None = None
 
     # -- catalog -----------------------------------------------------------
-    def _catalog_rows(self) -> list[tuple[int, str, str]]:
+    def _catalog_rows(self) -> list[tuple[int, str, str, int | None]]:
         if self._catalog is None:
             df = _read_if_present(self.spark, self._catalog_path, CATALOG)
-            rows = [] if df is None else df.select("seq", "table_name", "path").collect()
-            self._catalog = sorted((r.seq, r.table_name, r.path) for r in rows)
+            rows = [] if df is None else df.select("seq", "table_name", "path",
+                                                   "max_id").collect()
+            self._catalog = sorted((r.seq, r.table_name, r.path, r.max_id) for r in rows)
         return self._catalog
 
-    def _publish(self, name: str, path: str) -> None:
-        seq = max((s for s, _, _ in self._catalog_rows()), default=0) + 1
-        row = [(seq, name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def _publish(self, name: str, path: str, max_id: int | None = None) -> None:
+        seq = max((r[0] for r in self._catalog_rows()), default=0) + 1
+        row = [(seq, name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), max_id)]
         (self.spark.createDataFrame(row, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
-        self._catalog = [*self._catalog_rows(), (seq, name, path)]
+        self._catalog = [*self._catalog_rows(), (seq, name, path, max_id)]
+
+    def max_id(self, name: str) -> int:
+        """The published version's largest id: recorded when the version was
+        written, else read once from the table."""
+        rows = [r for r in self._catalog_rows() if r[1] == name]
+        if rows and rows[-1][3] is not None:
+            return rows[-1][3]
+        spec = schemas.WAREHOUSE_SPECS[name]
+        value = self.read(name).agg(F.max(spec.id_col)).collect()[0][0]
+        return int(value) if value is not None else 0
 
     def attach(self, tables: dict[str, str]) -> "Warehouse":
         """Publish existing table locations (for example an initial extract)
         for every table that has no published version yet. Nothing is copied."""
-        known = {name for _, name, _ in self._catalog_rows()}
+        known = {r[1] for r in self._catalog_rows()}
         for name, path in tables.items():
             if name not in known:
                 self._publish(name, path)
@@ -91,7 +103,7 @@ class Warehouse:
         return cls(spark, root).attach({n: table_path(folder, n) for n in names})
 
     def paths(self, name: str) -> list[str]:
-        rows = [p for _, n, p in self._catalog_rows() if n == name]
+        rows = [r[2] for r in self._catalog_rows() if r[1] == name]
         if name in APPEND_TABLES:
             return rows
         return rows[-1:]
@@ -135,12 +147,34 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, check_unique: bool = True,
               cache: bool = True) -> str:
-        """Write and publish a new version of a warehouse table."""
+        """Check, write and publish a new version of a warehouse table."""
         spec = schemas.WAREHOUSE_SPECS[name]
         path = self.write_unpublished(name, df, spec, check_unique, cache)
         self._publish(name, path)
         return path
 
+    def write_then_check(self, name: str, df: DataFrame, check_unique: bool = True,
+                         extra: dict | None = None):
+        """Write a new version, check it from the written files, then publish;
+        return the check's summary row (with any ``extra`` aggregates).
+
+        The plan runs once and nothing is cached; the check reads back only
+        the columns it needs, in one aggregation that also records the
+        version's largest id. A version that fails the check is never
+        published, so readers keep the previous one.
+        """
+        spec = schemas.WAREHOUSE_SPECS[name]
+        path = self._new_dir(name)
+        schemas.conform(df, spec.schema).write.mode("errorifexists").parquet(path)
+        written = read_table(self.spark, path, spec.schema)
+        extra = dict(extra or {})
+        if spec.id_col:
+            extra["_max_id"] = F.max(spec.id_col)
+        row = assert_valid(written, spec.required, spec.key if check_unique else (),
+                           spec.name, extra)
+        self._publish(name, path, row["_max_id"] if spec.id_col else None)
+        return row
+
     # -- customer report and its load log -------------------------------------
     def read_log(self) -> DataFrame:
         df = _read_if_present(self.spark, self._log_path, schemas.LOAD_LOG)

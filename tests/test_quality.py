@@ -43,7 +43,7 @@ def test_implausible_birthdays(spark):
 
 def test_assert_valid_rejects_nulls_and_repeats(spark):
     df = spark.createDataFrame([(1, "a"), (1, None)], "k long, v string")
-    with pytest.raises(quality.ConstraintViolation, match="repeated key"):
+    with pytest.raises(quality.ConstraintViolation, match="repeat a key"):
         quality.assert_valid(df, ["k"], ["k"], "t")
     with pytest.raises(quality.ConstraintViolation, match="NULL"):
         quality.assert_valid(df, ["v"], [], "t")
