@@ -246,34 +246,34 @@ def fact_key_collisions(spark: SparkSession, folder: str,
 
 # -- merges and the load ------------------------------------------------------------
 
-def _merged_dimension(spark: SparkSession, folder: str, name: str, merge,
-                      batch_ts: dt.datetime, touch_unchanged: bool = False) -> DataFrame:
-    """Merge the batch into one dimension, store it as a new version and
-    return the stored table."""
+def _merged_dimension(spark: SparkSession, folder: str, name: str, tuples,
+                      batch_ts: dt.datetime) -> DataFrame:
+    """Merge the batch's tuples into one dimension as the load does, publish
+    the new version and return the stored table."""
     wh = Warehouse.from_folder(spark, new_work_dir(spark, f"merge-{name}"), folder)
     rows = staging.usable_rows(*read_sources(spark, folder))
-    merged = merge(wh.read(name), rows, batch_ts, touch_unchanged=touch_unchanged)
-    wh.write(name, merged.drop(STATE))
+    _, publication = load._merge_table(wh, name, tuples(rows), batch_ts)
+    wh.publish_many([publication] if publication else [])
     return wh.read(name)
 
 
 def merge_craftsmen(spark: SparkSession, folder: str,
                     batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
-    return _merged_dimension(spark, folder, "d_craftsman", load.merge_craftsmen, batch_ts) \
+    return _merged_dimension(spark, folder, "d_craftsman", staging.craftsman_tuples, batch_ts) \
         .select("craftsman_id", "craftsman_name", "craftsman_email", "craftsman_address",
                 "craftsman_birthday", "load_dttm")
 
 
 def merge_products(spark: SparkSession, folder: str,
                    batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
-    return _merged_dimension(spark, folder, "d_product", load.merge_products, batch_ts) \
+    return _merged_dimension(spark, folder, "d_product", staging.product_tuples, batch_ts) \
         .select("product_id", "product_name", "product_description", "product_price",
                 "product_type", "load_dttm")
 
 
 def merge_customers(spark: SparkSession, folder: str,
                     batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
-    return _merged_dimension(spark, folder, "d_customer", load.merge_customers, batch_ts) \
+    return _merged_dimension(spark, folder, "d_customer", staging.customer_tuples, batch_ts) \
         .select("customer_id", "customer_name", "customer_email", "customer_address",
                 "customer_birthday", "load_dttm")
 
@@ -281,8 +281,11 @@ def merge_customers(spark: SparkSession, folder: str,
 def upsert(spark: SparkSession, folder: str,
            batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
     """The generic upsert on the craftsman dimension, restamping every match."""
-    return _merged_dimension(spark, folder, "d_craftsman", load.merge_craftsmen, batch_ts,
-                             touch_unchanged=True) \
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "upsert"), folder)
+    rows = staging.usable_rows(*read_sources(spark, folder))
+    merged = load.merge_craftsmen(wh.read("d_craftsman"), rows, batch_ts, touch_unchanged=True)
+    wh.write("d_craftsman", merged.drop(STATE))
+    return wh.read("d_craftsman") \
         .select("craftsman_id", "craftsman_name", "craftsman_email", "craftsman_address",
                 "craftsman_birthday", "load_dttm")
 

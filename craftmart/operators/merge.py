@@ -68,6 +68,78 @@ def _changed(cols: Sequence[str], left: str, right: str) -> Column:
     return out
 
 
+def unique_source(source: DataFrame, keys: Sequence[str],
+                  value_cols: Sequence[str]) -> DataFrame:
+    """``source`` reduced to (keys, value_cols), failing when two rows share a
+    key. The check is a grouped count on the key, so a following join on
+    the same key reuses its partitioning."""
+    keys = list(keys)
+    src = (source.select(*keys, *value_cols).groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("_n"),
+                F.max(F.struct(*[F.col(c) for c in value_cols])).alias("_v")))
+    src = src.select(*keys, F.when(F.col("_n") == 1, F.col("_v")).otherwise(
+        F.raise_error(F.concat(F.lit("two source rows share the merge key "),
+                               F.to_json(F.struct(*[F.col(k) for k in keys]))))).alias("_v"))
+    return src.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def merge_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                update_cols: Sequence[str], id_col: str) -> DataFrame:
+    """The rows a type-1 merge would write: source rows whose key is new
+    (``id_col`` NULL) or whose values differ from a matching target row
+    (that row's id). A key the target holds twice yields both ids. NULL
+    keys never match. Only key, id and value columns of the target are read.
+    """
+    keys = list(keys)
+    src = unique_source(source, keys, update_cols)
+    old = target.select(id_col, *keys, *[F.col(c).alias(f"_old_{c}") for c in update_cols])
+    joined = src.join(old, keys, "left")
+    changed = F.lit(False)
+    for c in update_cols:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return joined.filter(F.col(id_col).isNull() | changed).select(id_col, *keys, *update_cols)
+
+
+def apply_delta(target: DataFrame, delta: DataFrame, keys: Sequence[str],
+                update_cols: Sequence[str], id_col: str, batch_ts: dt.datetime,
+                after: int, stamp_col: str = "load_dttm",
+                has_updates: bool = True, has_inserts: bool = True) -> DataFrame:
+    """The next table from a (materialized) merge delta.
+
+    Changed rows are overwritten by id and restamped; new rows get ids above
+    ``after`` in key order and the stamp. The target is joined only to the
+    changed rows, a side that adaptive execution broadcasts when it is
+    measured small, so a large target is read and rewritten without a
+    shuffle.
+    """
+    out = target
+    if has_updates:
+        upd = delta.filter(F.col(id_col).isNotNull()).select(
+            id_col, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
+            F.lit(True).alias("_hit"))
+        joined = target.join(upd, id_col, "left")
+        cols = []
+        for name in target.columns:
+            if name in update_cols:
+                cols.append(F.when(F.col("_hit").isNotNull(), F.col(f"_new_{name}"))
+                            .otherwise(F.col(name)).alias(name))
+            elif name == stamp_col:
+                cols.append(F.when(F.col("_hit").isNotNull(), ntz(batch_ts))
+                            .otherwise(F.col(name)).alias(name))
+            else:
+                cols.append(F.col(name))
+        out = joined.select(*cols)
+    if has_inserts:
+        new = assign_ids(delta.filter(F.col(id_col).isNull()).drop(id_col), id_col, after,
+                         list(keys))
+        fill = [F.col(c) if c in new.columns else
+                (ntz(batch_ts).alias(c) if c == stamp_col else
+                 F.lit(None).cast(target.schema[c].dataType).alias(c))
+                for c in target.columns]
+        out = out.unionByName(new.select(*fill))
+    return out
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], id_col: str, batch_ts: dt.datetime,
            touch_unchanged: bool = True, stamp_col: str = "load_dttm",

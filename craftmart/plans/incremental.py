@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from craftmart.functions import ntz
-from craftmart.operators.merge import STATE, apply_changes
+from craftmart.operators.merge import assign_ids, max_id
 from craftmart.plans import report as rep
 from craftmart.session import materialize
 from craftmart.sources.warehouse import Warehouse
@@ -143,18 +143,26 @@ def refresh_report(wh: Warehouse, top_scope: str = "customer",
         return {"customers": 0, "inserted": 0, "updated": 0, "watermark": mark,
                 "version": None}
     rows = recompute_rows(fact, products, craftsmen, customers, changed, top_scope)
-    merged = apply_changes(wh.read_report(), rows, REPORT_KEY).persist()
-    try:
-        states = {r[STATE]: r["count"] for r in merged.groupBy(STATE).count().collect()}
-        version = wh.write_report(merged.drop(STATE), cache=False)
-    finally:
-        merged.unpersist()
+    report = wh.read_report()
+    # The recomputed rows (changed customers only) take the ids they
+    # already have; written once, they are the small side of every join
+    # below, so the unchanged bulk of the report is copied without a shuffle.
+    matched = materialize(rows.join(report.select(*REPORT_KEY, "id"), REPORT_KEY, "left"),
+                          "recomputed-rows")
+    counts = matched.agg(F.count_if(F.col("id").isNull()).alias("ins"),
+                         F.count_if(F.col("id").isNotNull()).alias("upd")).collect()[0]
+    kept = report.join(matched.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    nxt = kept.unionByName(matched.filter(F.col("id").isNotNull()).select(*report.columns))
+    if counts.ins:
+        new = assign_ids(matched.filter(F.col("id").isNull()).drop("id"), "id",
+                         max_id(report, "id"), REPORT_KEY)
+        nxt = nxt.unionByName(new.select(*report.columns))
+    version = wh.write_report(nxt)
     if on_report_written is not None:
         on_report_written(version)
     wh.append_log(summary.watermark, version)
-    return {"customers": summary.n, "inserted": states.get("inserted", 0),
-            "updated": states.get("updated", 0), "watermark": summary.watermark,
-            "version": version}
+    return {"customers": summary.n, "inserted": counts.ins, "updated": counts.upd,
+            "watermark": summary.watermark, "version": version}
 
 
 def rebuild_report(wh: Warehouse, top_scope: str = "customer") -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from craftmart import schemas
 from craftmart.functions import ntz
 from craftmart.operators.dedup import pick_per_key
-from craftmart.operators.merge import STATE, upsert
+from craftmart.operators.merge import apply_delta, merge_delta, upsert
 from craftmart.plans import staging
 from craftmart.session import materialize
 from craftmart.sources.warehouse import Warehouse
@@ -97,27 +97,32 @@ def max_stamp(wh: Warehouse) -> dt.datetime | None:
     return out.agg(F.max("m")).collect()[0][0]
 
 
-def _merge_table(wh: Warehouse, name: str, merge, batch_ts: dt.datetime,
-                 check_unique: bool = True) -> DataFrame:
-    """Merge into table ``name``, write and check the new version, publish it,
-    and return its counts.
+def _merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.datetime,
+                 check_unique: bool = True):
+    """Type-1 merge of ``source`` (natural key and update columns) into table
+    ``name``. Returns (counts row, pending publication or None).
 
-    The counts ride on the check's one scan of the written files: rows above
-    the old largest id were inserted; older rows carrying this load's stamp
-    were updated (the stamp is later than any stored one, and unchanged
-    matches keep their stamps).
+    The delta (new keys and changed values) is computed and written first;
+    it is small next to the table. With no delta, no version is written.
+    Otherwise the next version is the table joined by id to the changed
+    rows (see ``operators.merge.apply_delta``) plus the new rows, written
+    and checked in one pass that also counts rows and the largest id.
     """
     spec = schemas.WAREHOUSE_SPECS[name]
+    target = wh.read(name)
+    delta = materialize(merge_delta(target, source, spec.natural_key, spec.update_cols,
+                                    spec.id_col), f"delta-{name}")
+    summary = delta.agg(F.count_if(F.col(spec.id_col).isNull()).alias("ins"),
+                        F.count_if(F.col(spec.id_col).isNotNull()).alias("upd")).collect()[0]
+    if summary.ins + summary.upd == 0:
+        before = wh.row_count(name)
+        return (name, before, 0, 0, before), None
     after = wh.max_id(name)
-    merged = merge(wh.read(name), after)
-    old = F.col(spec.id_col) <= F.lit(after)
-    row = wh.write_then_check(name, merged.drop(STATE), check_unique=check_unique, extra={
-        "rows_before": F.count_if(old),
-        "inserted": F.count_if(~old),
-        "updated": F.count_if(old & (F.col("load_dttm") == ntz(batch_ts))),
-    })
-    counts = (name, row["rows_before"], row["inserted"], row["updated"], row["_rows"])
-    return wh.spark.createDataFrame([counts], schemas.LOAD_COUNTS)
+    nxt = apply_delta(target, delta, spec.natural_key, spec.update_cols, spec.id_col, batch_ts,
+                      after, has_updates=summary.upd > 0, has_inserts=summary.ins > 0)
+    path, row = wh.write_then_check(name, nxt, check_unique=check_unique, publish=False)
+    counts = (name, row["_rows"] - summary.ins, summary.ins, summary.upd, row["_rows"])
+    return counts, (name, path, row["_max_id"], row["_rows"])
 
 
 def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
@@ -138,26 +143,32 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     # writing it once to the shared folder cuts the lineage back to the raw
     # extracts, so a lost executor does not re-run the deduplication.
     staged = materialize(staging.staged_with_reasons(orders, customers), "staged-batch")
-    wh.write_then_check("quarantine", staging.quarantine(staged)
-                        .withColumn("load_dttm", ntz(batch_ts)), check_unique=False)
+    quarantine_path, quarantine_row = wh.write_then_check(
+        "quarantine", staging.quarantine(staged).withColumn("load_dttm", ntz(batch_ts)),
+        check_unique=False, publish=False)
     rows = staging.usable(staged)
 
-    counts = [
-        _merge_table(wh, "d_craftsman",
-                     lambda t, after: merge_craftsmen(t, rows, batch_ts, after=after), batch_ts),
-        _merge_table(wh, "d_product",
-                     lambda t, after: merge_products(t, rows, batch_ts, after=after), batch_ts),
-        _merge_table(wh, "d_customer",
-                     lambda t, after: merge_customers(t, rows, batch_ts, after=after), batch_ts),
-    ]
-    resolved = resolve_keys(staging.stage_facts(rows, batch_ts), wh.read("d_product"),
-                            wh.read("d_craftsman"), wh.read("d_customer"))
+    counts, pending = [], []
+    for name, tuples in (("d_craftsman", staging.craftsman_tuples(rows)),
+                         ("d_product", staging.product_tuples(rows)),
+                         ("d_customer", staging.customer_tuples(rows))):
+        count, publication = _merge_table(wh, name, tuples, batch_ts)
+        counts.append(count)
+        if publication:
+            pending.append(publication)
+    dims = {name: wh.read_version(name, path) for name, path, _, _ in pending}
+    resolved = resolve_keys(staging.stage_facts(rows, batch_ts),
+                            dims.get("d_product", wh.read("d_product")),
+                            dims.get("d_craftsman", wh.read("d_craftsman")),
+                            dims.get("d_customer", wh.read("d_customer")))
     # Existing order ids are unique already and new ones are numbered above
     # the old maximum, so the fact check skips the whole-table key shuffle.
-    counts.append(_merge_table(wh, "f_order",
-                               lambda t, after: merge_orders(t, resolved, batch_ts, after=after),
-                               batch_ts, check_unique=False))
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out.coalesce(1)
+    count, publication = _merge_table(wh, "f_order", fact_source(resolved), batch_ts,
+                                      check_unique=False)
+    counts.append(count)
+    if publication:
+        pending.append(publication)
+    # Quarantine, dimensions and fact become current together, after all
+    # are written.
+    wh.publish_many([("quarantine", quarantine_path, None, quarantine_row["_rows"]), *pending])
+    return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)

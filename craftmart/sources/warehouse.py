@@ -34,6 +34,7 @@ CATALOG = StructType([
     StructField("path", StringType(), True),
     StructField("published_at", TimestampNTZType(), True),
     StructField("max_id", LongType(), True),
+    StructField("rows", LongType(), True),
 ])
 
 # Tables whose published versions add up (each load adds a slice) rather
@@ -61,20 +62,38 @@ class Warehouse:
         self._catalog: list[tuple[int, str, str]] | None = None
 
     # -- catalog -----------------------------------------------------------
-    def _catalog_rows(self) -> list[tuple[int, str, str, int | None]]:
+    def _catalog_rows(self) -> list[tuple]:
         if self._catalog is None:
             df = _read_if_present(self.spark, self._catalog_path, CATALOG)
             rows = [] if df is None else df.select("seq", "table_name", "path",
-                                                   "max_id").collect()
-            self._catalog = sorted((r.seq, r.table_name, r.path, r.max_id) for r in rows)
+                                                   "max_id", "rows").collect()
+            self._catalog = sorted(tuple(r) for r in rows)
         return self._catalog
 
-    def _publish(self, name: str, path: str, max_id: int | None = None) -> None:
-        seq = max((r[0] for r in self._catalog_rows()), default=0) + 1
-        row = [(seq, name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), max_id)]
-        (self.spark.createDataFrame(row, CATALOG).coalesce(1)
+    def publish_many(self, entries: list[tuple[str, str, int | None, int | None]]) -> None:
+        """Make several written versions current together: one catalog file,
+        so readers see all of them or none. Entries are (name, path, largest
+        id, row count)."""
+        if not entries:
+            return
+        seq = max((r[0] for r in self._catalog_rows()), default=0)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(seq + i + 1, name, path, now, max_id, count)
+                for i, (name, path, max_id, count) in enumerate(entries)]
+        (self.spark.createDataFrame(rows, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
-        self._catalog = [*self._catalog_rows(), (seq, name, path, max_id)]
+        self._catalog = [*self._catalog_rows(), *[(r[0], r[1], r[2], r[4], r[5]) for r in rows]]
+
+    def _publish(self, name: str, path: str, max_id: int | None = None,
+                 count: int | None = None) -> None:
+        self.publish_many([(name, path, max_id, count)])
+
+    def row_count(self, name: str) -> int:
+        """Rows in the published version: recorded when written, else counted once."""
+        rows = [r for r in self._catalog_rows() if r[1] == name]
+        if rows and rows[-1][4] is not None:
+            return rows[-1][4]
+        return self.read(name).count()
 
     def max_id(self, name: str) -> int:
         """The published version's largest id: recorded when the version was
@@ -154,14 +173,16 @@ class Warehouse:
         return path
 
     def write_then_check(self, name: str, df: DataFrame, check_unique: bool = True,
-                         extra: dict | None = None):
-        """Write a new version, check it from the written files, then publish;
-        return the check's summary row (with any ``extra`` aggregates).
+                         extra: dict | None = None, publish: bool = True):
+        """Write a new version, check it from the written files, then publish
+        it (unless ``publish`` is false: the caller publishes several versions
+        together); return (path, the check's summary row with any ``extra``
+        aggregates).
 
         The plan runs once and nothing is cached; the check reads back only
         the columns it needs, in one aggregation that also records the
-        version's largest id. A version that fails the check is never
-        published, so readers keep the previous one.
+        version's largest id and row count. A version that fails the check is
+        never published, so readers keep the previous one.
         """
         spec = schemas.WAREHOUSE_SPECS[name]
         path = self._new_dir(name)
@@ -172,8 +193,13 @@ class Warehouse:
             extra["_max_id"] = F.max(spec.id_col)
         row = assert_valid(written, spec.required, spec.key if check_unique else (),
                            spec.name, extra)
-        self._publish(name, path, row["_max_id"] if spec.id_col else None)
-        return row
+        if publish:
+            self._publish(name, path, row["_max_id"] if spec.id_col else None, row["_rows"])
+        return path, row
+
+    def read_version(self, name: str, path: str) -> DataFrame:
+        """A written (possibly not yet published) version of a table."""
+        return read_table(self.spark, path, schemas.WAREHOUSE_SPECS[name].schema)
 
     # -- customer report and its load log -------------------------------------
     def read_log(self) -> DataFrame:
