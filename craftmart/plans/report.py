@@ -22,6 +22,7 @@ from craftmart import schemas
 from craftmart.functions.aggregates import STATUSES
 from craftmart.operators.merge import assign_ids
 from craftmart.operators.ranking import frequency, rank_within, top_per_group
+from craftmart.session import materialize
 
 CUSTOMER_ATTRS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
 
@@ -102,8 +103,8 @@ def line_summary(lines: DataFrame) -> DataFrame:
     Every report measure can be finished from this summary, so the fact is
     scanned, joined and shuffled once, with partial aggregation before the
     shuffle; the monthly measures and both favourite counts then read the
-    same exchange (Spark reuses it). A wholesale customer's many similar
-    orders collapse here before any per-customer work.
+    written summary. A wholesale customer's many similar orders collapse
+    here before any per-customer work.
     """
     return lines.groupBy(*SUMMARY_KEYS).agg(F.sum("product_price").alias("money"),
                                             F.count(F.lit(1)).alias("n"))
@@ -192,7 +193,10 @@ def favourites(summary: DataFrame, top_scope: str = "customer") -> DataFrame:
 def report_rows(lines: DataFrame, customers: DataFrame, top_scope: str = "customer") -> DataFrame:
     """Report rows without ids, from core lines and the customer dimension."""
     keys = ["customer_id"] if top_scope == "customer" else ["customer_id", "report_period"]
-    summary = line_summary(lines)
+    # Written once and read by three aggregations: Spark prunes each
+    # consumer's copy of the summary differently, so it would otherwise scan
+    # and join the fact three times.
+    summary = materialize(line_summary(lines), "line-summary")
     rows = with_customer(measures_from_summary(summary), customers).join(
         favourites(summary, top_scope), keys, "inner")
     return rows.select(*[c for c in schemas.REPORT.names if c != "id"])
