@@ -202,17 +202,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return existing.unionByName(new_rows.select(*existing.columns))
 
 
-def merge_counts(merged: DataFrame, table_name: str) -> DataFrame:
-    """rows_before, inserted, updated and rows_after from a merge result."""
-    return merged.agg(
-        F.count_if(F.col(STATE) != "inserted").alias("rows_before"),
-        F.count_if(F.col(STATE) == "inserted").alias("inserted"),
-        F.count_if(F.col(STATE) == "updated").alias("updated"),
-        F.count(F.lit(1)).alias("rows_after"),
-    ).select(F.lit(table_name).alias("table_name"), "rows_before", "inserted",
-             "updated", "rows_after")
-
-
 def flag_existing(df: DataFrame, target: DataFrame, keys: Sequence[str],
                   name: str = "in_report") -> DataFrame:
     """``df`` with a boolean: does ``target`` hold a row with the same key?
@@ -257,36 +246,3 @@ def update_from(report: DataFrame, rows: DataFrame, keys: Sequence[str],
             cols.append(F.when(F.col("s._hit").isNotNull(), F.col(f"s.{name}"))
                         .otherwise(F.col(f"r.{name}")).alias(name))
     return joined.select(*cols)
-
-
-def apply_changes(report: DataFrame, rows: DataFrame, keys: Sequence[str],
-                  id_col: str = "id") -> DataFrame:
-    """Insert-or-update in one pass: the next report, with ``_merge_state``
-    'inserted', 'updated' or 'untouched' on each row.
-
-    One full outer join between the report and the recomputed rows: matches
-    keep their id and take every new value (NULLs included), unmatched
-    report rows stay, unmatched new rows get ids above the report's largest
-    in key order. No row is removed.
-    """
-    keys = list(keys)
-    src = rows.select(*[c for c in rows.columns if c != id_col]).withColumn("_hit", F.lit(True))
-    tgt = report.withColumn("_old", F.lit(True))
-    joined = tgt.alias("r").join(src.alias("s"), keys, "full_outer")
-    cols = []
-    for name in report.columns:
-        if name in keys:
-            cols.append(F.col(name))
-        elif name == id_col:
-            cols.append(F.col(f"r.{name}").alias(name))
-        else:
-            cols.append(F.when(F.col("s._hit").isNotNull(), F.col(f"s.{name}"))
-                        .otherwise(F.col(f"r.{name}")).alias(name))
-    state = (F.when(F.col("r._old").isNull(), F.lit("inserted"))
-             .when(F.col("s._hit").isNull(), F.lit("untouched"))
-             .otherwise(F.lit("updated")))
-    merged = joined.select(*cols, state.alias(STATE))
-    existing = merged.filter(F.col(STATE) != "inserted")
-    new = assign_ids(merged.filter(F.col(STATE) == "inserted").drop(id_col), id_col,
-                     max_id(report, id_col), keys)
-    return existing.unionByName(new.select(*existing.columns))

@@ -1,8 +1,8 @@
 """Data-quality operators: presence, repeated keys, value ranges, implausible
 values and constraint checks.
 
-All of them are aggregations or key-partitioned windows; none collects rows
-to the driver except the one summary row of ``assert_valid``.
+All of them are aggregations, joins back to aggregates, or filters; none
+collects rows to the driver except the one summary row of ``assert_valid``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from craftmart import schemas
@@ -44,12 +44,6 @@ def with_key_count(df: DataFrame, keys: Sequence[str], name: str = "duplicate_co
     return df.join(counts, cond, "inner").select(df["*"], counts[name])
 
 
-def with_key_count_window(df: DataFrame, keys: Sequence[str],
-                          name: str = "duplicate_count") -> DataFrame:
-    """The same count as a window; a plan of one exchange, for near-unique keys."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-
-
 def duplicate_rows(df: DataFrame, keys: Sequence[str],
                    order_by: Sequence[str] | None = None) -> DataFrame:
     """Every row whose key occurs more than once, with ``duplicate_count``.

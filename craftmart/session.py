@@ -72,13 +72,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/craftmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, purpose: str):
+def materialize(df, purpose: str, partition_by: str | None = None):
     """Write ``df`` once to a fresh folder under the shared root and read it
     back: the lineage is cut (a lost executor re-reads the files instead of
     recomputing the plan), and the plan runs exactly once, where an eager
     ``checkpoint()`` would compute it once for the action and again for the
-    checkpoint write."""
+    checkpoint write. With ``partition_by``, the folder is partitioned on
+    that column, so later filters on it read only matching partitions."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from craftmart import schemas
 from craftmart.operators.quality import assert_valid
-from craftmart.sources.files import read_table, table_path
+from craftmart.sources.files import check_schema, read_table, table_path
 
 CATALOG = StructType([
     StructField("seq", LongType(), True),
@@ -133,11 +133,8 @@ class Warehouse:
         paths = self.paths(name)
         if not paths:
             return schemas.empty(self.spark, spec.schema)
-        frames = [read_table(self.spark, p, spec.schema) for p in paths]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        # One scan over every published slice, however many loads added one.
+        return check_schema(self.spark.read.parquet(*paths), spec.schema, name)
 
     def _new_dir(self, name: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
