@@ -58,8 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._catalog_path = f"{self.root}/_catalog"
-        self._log_path = f"{self.root}/load_log"
-        self._catalog: list[tuple[int, str, str]] | None = None
+        self._catalog: list[tuple] | None = None
 
     # -- catalog -----------------------------------------------------------
     def _catalog_rows(self) -> list[tuple]:
@@ -199,6 +198,19 @@ class Warehouse:
         return read_table(self.spark, path, schemas.WAREHOUSE_SPECS[name].schema)
 
     # -- customer report and its load log -------------------------------------
+    @property
+    def _log_path(self) -> str:
+        """The current load log: the folder named by the newest 'load_log'
+        catalog row, or the first one."""
+        rows = [r[2] for r in self._catalog_rows() if r[1] == "load_log"]
+        return rows[-1] if rows else f"{self.root}/load_log"
+
+    def reset_report(self) -> None:
+        """Start the report over: publish a new, empty load log, so readers
+        get an empty typed report and the next refresh rebuilds every
+        customer. Earlier reports and logs stay on disk, unreferenced."""
+        self._publish("load_log", f"{self.root}/load_log-{uuid.uuid4().hex[:10]}")
+
     def read_log(self) -> DataFrame:
         df = _read_if_present(self.spark, self._log_path, schemas.LOAD_LOG)
         return schemas.empty(self.spark, schemas.LOAD_LOG) if df is None else df

@@ -65,3 +65,14 @@ def test_period_scope_favourites(spark):
     assert tops[(1, "2022-01")] == ("clothes", 20)
     # 2022-02: clothes by 10 and toys by 30 tie; smallest name, lowest id.
     assert tops[(1, "2022-02")] == ("clothes", 10)
+
+
+def test_reset_then_refresh_rebuilds(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path, golden.facts_batch2(spark))
+    inc.refresh_report(wh)
+    wh.reset_report()
+    assert wh.read_report().count() == 0
+    assert wh.read_log().count() == 0
+    result = inc.refresh_report(wh)
+    assert result["inserted"] == len(golden.AFTER_BATCH2)
+    assert _measures(wh.read_report()) == bag(golden.AFTER_BATCH2)
