@@ -1,6 +1,6 @@
 """Strict Parquet reads.
 
-A declared schema is a contract with the producer: the reader takes the
+A declared schema is an agreement with the producer: the reader takes the
 schema from the file footers, fails on a missing column or a column of
 another type, and never casts or infers. Extra columns are pruned, and the
 projection lets Catalyst read only the declared columns.

@@ -1,4 +1,7 @@
-"""A hand-built two-batch warehouse with the report worked out by hand."""
+"""A hand-built two-batch warehouse with the report worked out by hand.
+
+Names, addresses and emails here are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ BDAY = dt.date(1990, 5, 5)
 
 
 def _customers(spark):
+    # Made-up customers for the test.
     return spark.createDataFrame([
         (1, "Ann", "old road", BDAY, "ann@example.com", OLD),
         (2, "Bob", "bob road", BDAY, "bob@example.com", OLD),
