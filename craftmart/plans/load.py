@@ -88,13 +88,11 @@ def merge_orders(fact: DataFrame, resolved: DataFrame, batch_ts: dt.datetime,
 
 
 def max_stamp(wh: Warehouse) -> dt.datetime | None:
-    """The latest load stamp stored in any warehouse table."""
-    frames = [wh.read(n).select(F.max("load_dttm").alias("m"))
-              for n in ("d_craftsman", "d_product", "d_customer", "f_order")]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.agg(F.max("m")).collect()[0][0]
+    """The latest load stamp stored in any warehouse table, from the figures
+    the catalog records with each version (no table scan once recorded)."""
+    stamps = [wh.max_stamp(n) for n in ("d_craftsman", "d_product", "d_customer", "f_order")]
+    stamps = [s for s in stamps if s is not None]
+    return max(stamps) if stamps else None
 
 
 def _merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.datetime,
@@ -122,7 +120,7 @@ def _merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.datet
                       after, has_updates=summary.upd > 0, has_inserts=summary.ins > 0)
     path, row = wh.write_then_check(name, nxt, check_unique=check_unique, publish=False)
     counts = (name, row["_rows"] - summary.ins, summary.ins, summary.upd, row["_rows"])
-    return counts, (name, path, row["_max_id"], row["_rows"])
+    return counts, (name, path, row["_max_id"], row["_rows"], row["_max_stamp"])
 
 
 def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
@@ -156,7 +154,7 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
         counts.append(count)
         if publication:
             pending.append(publication)
-    dims = {name: wh.read_version(name, path) for name, path, _, _ in pending}
+    dims = {p[0]: wh.read_version(p[0], p[1]) for p in pending}
     resolved = resolve_keys(staging.stage_facts(rows, batch_ts),
                             dims.get("d_product", wh.read("d_product")),
                             dims.get("d_craftsman", wh.read("d_craftsman")),
@@ -170,5 +168,6 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
         pending.append(publication)
     # Quarantine, dimensions and fact become current together, after all
     # are written.
-    wh.publish_many([("quarantine", quarantine_path, None, quarantine_row["_rows"]), *pending])
+    wh.publish_many([("quarantine", quarantine_path, None, quarantine_row["_rows"], None),
+                     *pending])
     return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)

@@ -35,6 +35,7 @@ CATALOG = StructType([
     StructField("published_at", TimestampNTZType(), True),
     StructField("max_id", LongType(), True),
     StructField("rows", LongType(), True),
+    StructField("max_stamp", TimestampNTZType(), True),
 ])
 
 # Tables whose published versions add up (each load adds a slice) rather
@@ -65,44 +66,59 @@ class Warehouse:
         if self._catalog is None:
             df = _read_if_present(self.spark, self._catalog_path, CATALOG)
             rows = [] if df is None else df.select("seq", "table_name", "path",
-                                                   "max_id", "rows").collect()
+                                                   "max_id", "rows", "max_stamp").collect()
             self._catalog = sorted(tuple(r) for r in rows)
         return self._catalog
 
-    def publish_many(self, entries: list[tuple[str, str, int | None, int | None]]) -> None:
+    def publish_many(self, entries: list[tuple]) -> None:
         """Make several written versions current together: one catalog file,
         so readers see all of them or none. Entries are (name, path, largest
-        id, row count)."""
+        id, row count[, latest load stamp])."""
         if not entries:
             return
         seq = max((r[0] for r in self._catalog_rows()), default=0)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(seq + i + 1, name, path, now, max_id, count)
-                for i, (name, path, max_id, count) in enumerate(entries)]
+        rows = [(seq + i + 1, e[0], e[1], now, e[2], e[3], e[4] if len(e) > 4 else None)
+                for i, e in enumerate(entries)]
         (self.spark.createDataFrame(rows, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
-        self._catalog = [*self._catalog_rows(), *[(r[0], r[1], r[2], r[4], r[5]) for r in rows]]
+        self._catalog = [*self._catalog_rows(),
+                         *[(r[0], r[1], r[2], r[4], r[5], r[6]) for r in rows]]
 
     def _publish(self, name: str, path: str, max_id: int | None = None,
-                 count: int | None = None) -> None:
-        self.publish_many([(name, path, max_id, count)])
+                 count: int | None = None, max_stamp: dt.datetime | None = None) -> None:
+        self.publish_many([(name, path, max_id, count, max_stamp)])
 
-    def row_count(self, name: str) -> int:
-        """Rows in the published version: recorded when written, else counted once."""
-        rows = [r for r in self._catalog_rows() if r[1] == name]
-        if rows and rows[-1][4] is not None:
-            return rows[-1][4]
-        return self.read(name).count()
+    def stats(self, name: str) -> tuple[int, int, dt.datetime | None]:
+        """(largest id, row count, latest load stamp) of the published version.
 
-    def max_id(self, name: str) -> int:
-        """The published version's largest id: recorded when the version was
-        written, else read once from the table."""
+        Recorded in the catalog when the version was written; a version
+        published without them (an attached table) is measured once, in one
+        aggregation, and its catalog entry is repeated with the figures.
+        """
         rows = [r for r in self._catalog_rows() if r[1] == name]
-        if rows and rows[-1][3] is not None:
-            return rows[-1][3]
+        if rows and None not in (rows[-1][3], rows[-1][4]) and \
+                (rows[-1][5] is not None or rows[-1][4] == 0):
+            return rows[-1][3], rows[-1][4], rows[-1][5]
         spec = schemas.WAREHOUSE_SPECS[name]
-        value = self.read(name).agg(F.max(spec.id_col)).collect()[0][0]
-        return int(value) if value is not None else 0
+        got = self.read(name).agg(F.max(spec.id_col), F.count(F.lit(1)),
+                                  F.max("load_dttm")).collect()[0]
+        figures = (int(got[0] or 0), int(got[1]), got[2])
+        if rows:
+            self._publish(name, rows[-1][2], *figures)
+        return figures
+
+    def row_count(self, name: str) -> int:
+        """Rows in the published version."""
+        return self.stats(name)[1]
+
+    def max_id(self, name: str) -> int:
+        """The published version's largest id (0 for an empty table)."""
+        return self.stats(name)[0]
+
+    def max_stamp(self, name: str) -> dt.datetime | None:
+        """The published version's latest load stamp."""
+        return self.stats(name)[2]
 
     def attach(self, tables: dict[str, str]) -> "Warehouse":
         """Publish existing table locations (for example an initial extract)
@@ -123,7 +139,7 @@ class Warehouse:
     def paths(self, name: str) -> list[str]:
         rows = [r[2] for r in self._catalog_rows() if r[1] == name]
         if name in APPEND_TABLES:
-            return rows
+            return list(dict.fromkeys(rows))
         return rows[-1:]
 
     def read(self, name: str) -> DataFrame:
@@ -187,10 +203,12 @@ class Warehouse:
         extra = dict(extra or {})
         if spec.id_col:
             extra["_max_id"] = F.max(spec.id_col)
+            extra["_max_stamp"] = F.max("load_dttm")
         row = assert_valid(written, spec.required, spec.key if check_unique else (),
                            spec.name, extra)
         if publish:
-            self._publish(name, path, row["_max_id"] if spec.id_col else None, row["_rows"])
+            self._publish(name, path, row["_max_id"] if spec.id_col else None, row["_rows"],
+                          row["_max_stamp"] if spec.id_col else None)
         return path, row
 
     def read_version(self, name: str, path: str) -> DataFrame:
