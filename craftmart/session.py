@@ -48,6 +48,11 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Where a local session without spark.checkpoint.dir keeps its private folder
+# (the core setting itself cannot change once the context runs).
+LOCAL_ROOT_KEY = "craftmart.local.work.dir"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -55,13 +60,13 @@ def shared_root(spark: SparkSession) -> str:
     gets a fresh private folder, registered as its checkpoint folder; a
     cluster session without it is a configuration error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="craftmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")

@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -44,13 +43,10 @@ def odd(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="craftmart-tests-")
     session = build_session(
         "local[8]", app_name="craftmart-tests", shuffle_partitions=8,
         extra_conf={"spark.ui.showConsoleProgress": "false",
                     "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
