@@ -163,17 +163,3 @@ def refresh_report(wh: Warehouse, top_scope: str = "customer",
     wh.append_log(summary.watermark, version)
     return {"customers": summary.n, "inserted": counts.ins, "updated": counts.upd,
             "watermark": summary.watermark, "version": version}
-
-
-def rebuild_report(wh: Warehouse, top_scope: str = "customer") -> str:
-    """Write the whole report from the current warehouse and log it; the mark
-    is the latest stamp over all lines."""
-    fact, products = wh.read("f_order"), wh.read("d_product")
-    craftsmen, customers = wh.read("d_craftsman"), wh.read("d_customer")
-    report = rep.customer_report(fact, products, craftsmen, customers, top_scope)
-    mark = next_watermark(change_delta(fact, products, craftsmen, customers, FLOOR_MARK),
-                          FLOOR_MARK).collect()[0][0]
-    version = wh.write_report(report)
-    wh.append_log(mark, version)
-    return version
-

@@ -238,10 +238,6 @@ class Warehouse:
         rows = self.read_log().orderBy(F.col("id").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def report_path(self) -> str | None:
-        row = self.latest_log_row()
-        return None if row is None else f"{self.root}/report/{row.report_version}"
-
     def read_report(self) -> DataFrame:
         """The report that readers get: the version named by the newest log row."""
         row = self.latest_log_row()
