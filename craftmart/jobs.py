@@ -229,6 +229,12 @@ def quarantine_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     return staging.quarantine(staging.staged_with_reasons(*read_sources(spark, folder)))
 
 
+def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders the load cannot take, counted per delivery date and reason."""
+    return staging.quarantine_by_day(
+        staging.quarantine(staging.staged_with_reasons(*read_sources(spark, folder))))
+
+
 def distinct_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """One product tuple per product natural key, ready for the merge."""
     return staging.product_tuples(staging.usable_rows(*read_sources(spark, folder)))

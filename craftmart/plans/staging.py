@@ -137,3 +137,10 @@ def fact_key_collisions(facts: DataFrame) -> DataFrame:
         F.max(F.struct("delivered_at", "source_order_id")).alias("_kept"))
     return grouped.filter(F.col("n_rows") > 1).select(
         *FACT_NATURAL_KEY, "n_rows", F.col("_kept.source_order_id").alias("kept_order_id"))
+
+
+def quarantine_by_day(quarantined: DataFrame) -> DataFrame:
+    """Quarantined orders per delivery date and reason, to see which days
+    lost orders and why."""
+    return quarantined.groupBy(F.to_date("delivered_at").alias("delivery_date"), "reason") \
+        .agg(F.count(F.lit(1)).alias("orders"))
