@@ -116,11 +116,6 @@ def customer_tuples(rows: DataFrame) -> DataFrame:
                         CUSTOMER_KEY, LATEST_FIRST).select(*CUSTOMER_KEY, *attrs)
 
 
-FACT_CANDIDATE_COLS = ["source_order_id", *PRODUCT_KEY, *CRAFTSMAN_KEY, *CUSTOMER_KEY,
-                       "order_created_date", "order_completion_date", "order_status",
-                       "delivered_at", "load_dttm"]
-
-
 def stage_facts(rows: DataFrame, batch_ts: dt.datetime) -> DataFrame:
     """Fact candidates: natural keys, dates, status, delivery time and load stamp."""
     return rows.select(F.col("order_id").alias("source_order_id"), *PRODUCT_KEY,
