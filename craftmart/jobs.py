@@ -124,6 +124,13 @@ def sorted_report(spark: SparkSession, folder: str) -> DataFrame:
     return rep.by_period(customer_report_rows(spark, folder))
 
 
+def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's ordering span, active months and totals, from the report."""
+    star = read_star(spark, folder)
+    lines = rep.core_lines(star.fact, star.products, star.craftsmen)
+    return rep.customer_lifetime(rep.report_rows(lines, star.customers))
+
+
 def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report's totals beside the same totals from the warehouse lines."""
     star = read_star(spark, folder)

@@ -280,3 +280,17 @@ def approx_median_days(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         "customer_id", "report_period",
         ((F.col("_q")[0].cast("double") + F.col("_q")[1].cast("double")) / 2)
         .alias("approx_median"))
+
+
+def customer_lifetime(report: DataFrame) -> DataFrame:
+    """Per customer, across all report months: first and last ordering
+    month, months with orders, total spend, platform revenue and orders.
+    An aggregation over the report (one row per customer-month), so even
+    the largest customer contributes only its handful of months."""
+    return report.groupBy("customer_id").agg(
+        F.min("report_period").alias("first_period"),
+        F.max("report_period").alias("last_period"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("customer_money").cast("decimal(20,2)").alias("total_money"),
+        F.sum("platform_money").alias("total_platform_money"),
+        F.sum("count_order").alias("total_orders"))
