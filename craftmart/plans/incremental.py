@@ -44,7 +44,10 @@ def read_watermark(log: DataFrame) -> DataFrame:
 
 
 def watermark_value(wh: Warehouse) -> dt.datetime:
-    return read_watermark(wh.read_log()).collect()[0][0]
+    """The warehouse's current mark: the newest log row's (marks only grow,
+    since a refresh logs only a later stamp), or the floor mark."""
+    row = wh.latest_log_row()
+    return FLOOR_MARK if row is None else row.load_dttm
 
 
 def _changed_ids(dim: DataFrame, id_col: str, mark: dt.datetime, flag: str) -> DataFrame:

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -60,6 +60,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._catalog_path = f"{self.root}/_catalog"
         self._catalog: list[tuple] | None = None
+        # The newest load-log row, read once; this object's own appends keep
+        # it current (a single writer is assumed).
+        self._log_head: tuple | None = None
 
     # -- catalog -----------------------------------------------------------
     def _catalog_rows(self) -> list[tuple]:
@@ -228,6 +231,7 @@ class Warehouse:
         get an empty typed report and the next refresh rebuilds every
         customer. Earlier reports and logs stay on disk, unreferenced."""
         self._publish("load_log", f"{self.root}/load_log-{uuid.uuid4().hex[:10]}")
+        self._log_head = (None,)
 
     def read_log(self) -> DataFrame:
         df = _read_if_present(self.spark, self._log_path, schemas.LOAD_LOG)
@@ -235,8 +239,10 @@ class Warehouse:
 
     def latest_log_row(self):
         """The newest log row as a Row, or None when the log is empty."""
-        rows = self.read_log().orderBy(F.col("id").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        if self._log_head is None:
+            rows = self.read_log().orderBy(F.col("id").desc()).limit(1).collect()
+            self._log_head = (rows[0] if rows else None,)
+        return self._log_head[0]
 
     def read_report(self) -> DataFrame:
         """The report that readers get: the version named by the newest log row."""
@@ -272,6 +278,7 @@ class Warehouse:
         row = [(new_id, watermark, report_version)]
         (self.spark.createDataFrame(row, schemas.LOAD_LOG).coalesce(1)
          .write.mode("append").parquet(self._log_path))
+        self._log_head = (Row(id=new_id, load_dttm=watermark, report_version=report_version),)
         return new_id
 
     def install_report(self, report: DataFrame, watermark: dt.datetime,
