@@ -128,14 +128,13 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     """Load one batch; return rows_before, inserted, updated and rows_after
     per warehouse table.
 
-    The batch stamp must be later than every stored stamp (``latest``, read
-    from the tables unless the caller has it), so the report's strict
-    "loaded after the mark" test sees each load exactly once.
+    The batch stamp must be later than every stored stamp (``latest``, taken
+    from the catalog's figures unless the caller has it), so the report's
+    strict "loaded after the mark" test sees each load exactly once.
     """
     latest = max_stamp(wh) if latest is None else latest
     if latest is not None and batch_ts <= latest:
         raise StaleBatch(f"batch_ts {batch_ts} is not later than stored stamp {latest}")
-    spark = wh.spark
 
     # The staged batch feeds the quarantine, three dimensions and the facts;
     # writing it once to the shared folder cuts the lineage back to the raw
