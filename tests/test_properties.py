@@ -44,3 +44,18 @@ def test_report_independent_of_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_done_plus_not_done_is_orders_less_null_statuses(spark, sf001):
+    from pyspark.sql import functions as F
+
+    star = read_star(spark, sf001)
+    lines = rep.core_lines(*star.parts())
+    nulls = {(r.customer_id, r.report_period): r.n for r in
+             lines.filter(F.col("order_status").isNull())
+             .groupBy("customer_id", "report_period").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for r in rep.monthly_measures(lines).collect():
+        key = (r.customer_id, r.report_period)
+        assert r.count_order_done + r.count_order_not_done == r.count_order - nulls.get(key, 0)
+        assert r.count_order_not_done >= (r.count_order_created + r.count_order_in_progress
+                                          + r.count_order_delivery)
