@@ -98,10 +98,13 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``starts`` (first * 64 + further ones) of the strings of
     50 bytes that also start in a document with a smaller id."""
+    # A name matters when several documents hold it; its samples are unclear
+    # when, besides, what is around them differs.
     by_name = Window.partitionBy("name")
+    differ = lambda column: F.min(column).over(by_name) != F.max(column).over(by_name)
     by_around = Window.partitionBy("name", "around").orderBy("doc_id")
     samples = (texts.mapInArrow(_samples, "name long, around long, doc_id long, starts long")
-               .withColumn("mixed", F.min("around").over(by_name) != F.max("around").over(by_name))
+               .withColumn("mixed", differ("around") & differ("doc_id"))
                .withColumn("earliest", F.first("doc_id").over(by_around))
                .where(F.col("mixed") | (F.col("earliest") < F.col("doc_id")))
                .select("doc_id", "starts", (F.col("earliest") < F.col("doc_id")).alias("repeated")))
@@ -145,7 +148,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     rows without a ``doc_id``. Rows that repeat an id don't count as earlier.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    starts = (repeated_starts(texts.where(F.col("doc_id").isNotNull()))
-              .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
-    return texts.join(starts, "doc_id", "left").mapInArrow(
+    # Both joins of the texts deal them out alike, so Spark shuffles them once.
+    known = texts.where(F.col("doc_id").isNotNull())
+    starts = repeated_starts(known).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    unknown = texts.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<long>"))
+    return known.join(starts, "doc_id", "left").unionByName(unknown).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,stop:long>>, kept binary")
