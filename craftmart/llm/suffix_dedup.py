@@ -147,7 +147,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     documents. NULL counts as empty; texts under 50 bytes stay whole, as do
     rows without a ``doc_id``. Rows that repeat an id don't count as earlier.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("doc_id", "text")
     # Both joins of the texts deal them out alike, so Spark shuffles them once.
     known = texts.where(F.col("doc_id").isNotNull())
     starts = repeated_starts(known).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
