@@ -36,8 +36,11 @@ def order_count() -> Column:
 
 def average_price(total: str, count: str) -> Column:
     """``total / count`` rounded half up to cents, from the exact sum (a
-    decimal ``avg`` would round to six places first and round twice)."""
-    exact = F.col(total) / F.col(count).cast("decimal(20,0)")
+    decimal ``avg`` would round to six places first and round twice).
+
+    The total is narrowed to money first: a sum of sums has so many digits
+    that the quotient would keep only six places."""
+    exact = F.col(total).cast(schemas.MONEY) / F.col(count).cast("decimal(20,0)")
     return F.round(exact, 2).cast(schemas.AVG_PRICE)
 
 

@@ -338,8 +338,9 @@ def merge_orders(spark: SparkSession, folder: str,
     p = wh.read("d_product").select("product_id", *staging.PRODUCT_KEY)
     c = wh.read("d_craftsman").select("craftsman_id", *staging.CRAFTSMAN_KEY)
     u = wh.read("d_customer").select("customer_id", *staging.CUSTOMER_KEY)
-    return (f.join(p, "product_id", "inner").join(c, "craftsman_id", "inner")
-            .join(u, "customer_id", "inner")
+    # A fact whose dimension row is missing stays, without its names.
+    return (f.join(p, "product_id", "left").join(c, "craftsman_id", "left")
+            .join(u, "customer_id", "left")
             .select("order_id", *staging.PRODUCT_KEY, *staging.CRAFTSMAN_KEY,
                     *staging.CUSTOMER_KEY, "order_created_date", "order_completion_date",
                     "order_status", "load_dttm"))
@@ -409,6 +410,13 @@ def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.replay_daily_loads(wh, *read_sources(spark, folder))
 
 
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inserted and updated per table in each of the daily loads."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "load-history"), folder)
+    pipeline.replay_daily_loads(wh, *read_sources(spark, folder))
+    return wh.read("load_history")
+
+
 # -- streams ----------------------------------------------------------------------------
 
 def stream_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,11 @@ def merge_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     src = unique_source(source, keys, update_cols)
-    old = target.select(id_col, *keys, *[F.col(c).alias(f"_old_{c}") for c in update_cols])
+    # The target is cut to the batch's keys first. They are the right side of a
+    # semi-join, which Spark broadcasts when they measure small, so that a large
+    # target isn't shuffled for a small batch.
+    old = (target.select(id_col, *keys, *[F.col(c).alias(f"_old_{c}") for c in update_cols])
+           .join(source.select(*keys), keys, "left_semi"))
     joined = src.join(old, keys, "left")
     changed = F.lit(False)
     for c in update_cols:

@@ -150,7 +150,9 @@ def refresh_report(wh: Warehouse, top_scope: str = "customer",
     # The recomputed rows (changed customers only) take the ids they
     # already have; written once, they are the small side of every join
     # below, so the unchanged bulk of the report is copied without a shuffle.
-    matched = materialize(rows.join(report.select(*REPORT_KEY, "id"), REPORT_KEY, "left"),
+    ids = (report.select(*REPORT_KEY, "id")
+           .join(changed.select("customer_id"), "customer_id", "left_semi"))
+    matched = materialize(rows.join(ids, REPORT_KEY, "left"),
                           "recomputed-rows")
     counts = matched.agg(F.count_if(F.col("id").isNull()).alias("ins"),
                          F.count_if(F.col("id").isNotNull()).alias("upd")).collect()[0]

@@ -165,8 +165,8 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     counts.append(count)
     if publication:
         pending.append(publication)
-    # Quarantine, dimensions and fact become current together, after all
-    # are written.
+    # Quarantine, dimensions, fact and the record of this load become current
+    # together, after all are written.
     wh.publish_many([("quarantine", quarantine_path, None, quarantine_row["_rows"], None),
-                     *pending])
+                     *pending, wh.write_load_record(counts, batch_ts)])
     return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)

@@ -54,8 +54,12 @@ def stage_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Latest order versions whose customer id has no row in the customer source."""
-    return latest_orders(orders).join(customers.select("customer_id"), "customer_id",
+    """Latest order versions whose customer id has no row in the customer source.
+
+    Only the columns returned have to be the same in rows tied at the latest
+    delivery; the rest of such rows may differ."""
+    versions = latest_orders(orders.select("order_id", "customer_id", "delivered_at"))
+    return versions.join(customers.select("customer_id"), "customer_id",
                                       "left_anti") \
         .select("order_id", "customer_id", "delivered_at")
 

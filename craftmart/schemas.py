@@ -133,6 +133,13 @@ SOURCE_CHECKS = _struct(
     ("checked_at", TimestampNTZType()),
 )
 
+LOAD_HISTORY = _struct(
+    ("load_dttm", TimestampNTZType()),
+    ("table_name", StringType()),
+    ("inserted", LongType()),
+    ("updated", LongType()),
+)
+
 LOAD_COUNTS = _struct(
     ("table_name", StringType()),
     ("rows_before", LongType()),
@@ -212,7 +219,11 @@ SOURCE_CHECKS_SPEC = TableSpec(
     "source_checks", SOURCE_CHECKS, key=("check", "table_name", "checked_at"),
     required=("check", "table_name", "checked_at"))
 
-WAREHOUSE_SPECS = {s.name: s for s in (CRAFTSMAN_SPEC, PRODUCT_SPEC, CUSTOMER_SPEC,
+LOAD_HISTORY_SPEC = TableSpec(
+    "load_history", LOAD_HISTORY, key=("load_dttm", "table_name"),
+    required=("load_dttm", "table_name"))
+
+WAREHOUSE_SPECS = {s.name: s for s in (LOAD_HISTORY_SPEC, CRAFTSMAN_SPEC, PRODUCT_SPEC, CUSTOMER_SPEC,
                                        ORDER_SPEC, QUARANTINE_SPEC, SOURCE_CHECKS_SPEC)}
 
 # Row rules for the raw extracts, checked before a load writes anything.

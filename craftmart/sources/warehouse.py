@@ -40,7 +40,7 @@ CATALOG = StructType([
 
 # Tables whose published versions add up (each load adds a slice) rather
 # than replace one another.
-APPEND_TABLES = frozenset({"quarantine", "source_checks"})
+APPEND_TABLES = frozenset({"quarantine", "source_checks", "load_history"})
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -214,6 +214,19 @@ class Warehouse:
                           row["_max_stamp"] if spec.id_col else None)
         return path, row
 
+    def write_load_record(self, counts: list[tuple], batch_ts: dt.datetime) -> tuple:
+        """Write what a load did to each table, ``counts`` as in
+        ``schemas.LOAD_COUNTS``, and return the entry to publish with it."""
+        path = self._new_dir("load_history")
+        rows = [(batch_ts, name, inserted, updated) for name, _, inserted, updated, _ in counts]
+        (self.spark.createDataFrame(rows, schemas.LOAD_HISTORY).coalesce(1)
+         .write.mode("errorifexists").parquet(path))
+        return "load_history", path, None, len(rows), batch_ts
+
+    def load_stamps(self) -> list[dt.datetime]:
+        """Stamps of all finished loads, ascending, from the catalog alone."""
+        return sorted(r[5] for r in self._catalog_rows() if r[1] == "load_history")
+
     def read_version(self, name: str, path: str) -> DataFrame:
         """A written (possibly not yet published) version of a table."""
         return read_table(self.spark, path, schemas.WAREHOUSE_SPECS[name].schema)
