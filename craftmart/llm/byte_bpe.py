@@ -36,11 +36,14 @@ _CHUNKS = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[{_BLANK}!-@\[-`{{-~]|$)"
 _PIECES = regex.compile(PATTERN)
 
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 # Longer pieces contract all occurrences of their lowest pair in one step; one
 # at a time would take as many steps as they have letters.
 LONG_PIECE = 100
-SLICE_BYTES = 2 << 20
+# Text taken at a time, and bytes of distinct pieces merged in one query: they
+# bound a task's memory, whatever the sizes of batches and texts.
+SLICE_BYTES = 1 << 20
+MERGED_BYTES = 1 << 17
 
 # ``state`` has each piece's tokens after ``step`` contractions. A piece that
 # merges no more has no rows in later steps, so its last step is its result.
@@ -141,11 +144,13 @@ class Codec:
         tokens = {p: (self.ranks[p],) for p in distinct if p in self.ranks}
         for query, wanted in ((_MERGE_ONE, range(LONG_PIECE)), (_MERGE_ALL, range(LONG_PIECE, 1 << 40))):
             pieces = [p for p in distinct if p not in self.ranks and len(p) in wanted]
-            if pieces:
-                flat, counts = self.merge(pieces, query)
+            turn = np.cumsum([len(p) for p in pieces]) // MERGED_BYTES
+            for group in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(turn)) + 1) if pieces else []:
+                some = [pieces[i] for i in group]
+                flat, counts = self.merge(some, query)
                 ends = np.cumsum(counts).tolist()
                 flat = flat.tolist()
-                tokens.update({p: flat[b - n:b] for p, b, n in zip(pieces, ends, counts.tolist(), strict=True)})
+                tokens.update({p: flat[b - n:b] for p, b, n in zip(some, ends, counts.tolist(), strict=True)})
         ids = [t for pieces in split for p in pieces for t in tokens[p]]
         sizes = [sum(len(tokens[p]) for p in pieces) for pieces in split]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
