@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -89,13 +91,15 @@ def fit(examples: DataFrame, clusters: int = 4, seed: int = 7) -> LanguageModel:
     if not rows:
         empty = np.zeros((0, DIMENSIONS), np.float32)
         return LanguageModel(np.ones(DIMENSIONS, np.float32), empty, np.array([], object), np.zeros(0))
-    names = np.array([lang for lang, _ in rows], object)
-    counts = np.stack([trigram_counts(text) for _, text in rows])
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = _vectors(counts, idf)
+    # One language's vectors are held at a time; counting twice is cheaper than
+    # keeping the counts of all.
+    found_in = np.zeros(DIMENSIONS)
+    for _, text in rows:
+        found_in += trigram_counts(text) > 0
+    idf = np.log((1 + len(rows)) / (1 + found_in)).astype(np.float32) + 1
     centroids, languages, least = [], [], []
-    for name in np.unique(names):
-        own = vectors[names == name]
+    for name, group in groupby(rows, key=itemgetter(0)):
+        own = _vectors(np.stack([trigram_counts(text) for _, text in group]), idf)
         centres = _clusters(own, clusters, seed)
         centroids.append(centres)
         languages += [name] * len(centres)
