@@ -45,22 +45,27 @@ LONG_PIECE = 100
 SLICE_BYTES = 1 << 20
 MERGED_BYTES = 1 << 17
 
-# ``state`` has each piece's tokens after ``step`` contractions. A piece that
-# merges no more has no rows in later steps, so its last step is its result.
-# ``pair`` packs the rank, the position and the next token's position, in this
-# order, so that its minimum is the leftmost pair of the lowest rank.
+# A token's ``place`` packs its piece and its position there, so that one plain
+# order serves all pieces; ``next`` packs the next token and its place. ``pair``
+# packs the rank, the position and the next token's position, in this order, so
+# that its minimum is the leftmost pair of the lowest rank. A piece that merges
+# no more is put out once more as ``done``.
 _MERGE_ONE = """
 WITH RECURSIVE state AS (
-  SELECT piece, pos, token, lead(token * 256 + pos) OVER (PARTITION BY piece ORDER BY pos) AS next, 0 AS step FROM start
+  SELECT place, token, lead((place << 16) | token) OVER (ORDER BY place) AS next, false AS done
+  FROM (SELECT (piece::BIGINT << 8) | pos AS place, token::BIGINT AS token FROM start)
   UNION ALL
-  SELECT piece, pos, token, lead(token * 256 + pos) OVER (PARTITION BY piece ORDER BY pos), step + 1
+  SELECT place, token, lead((place << 16) | token) OVER (ORDER BY place), done
   FROM (
-    SELECT s.piece, s.pos, CASE WHEN s.pos = best.pair // 256 % 256 THEN (best.pair // 65536)::INT ELSE s.token END AS token, s.step
-    FROM state s JOIN (
-      SELECT s.piece, min(m.rank * 65536 + s.pos * 256 + s.next % 256) AS pair
-      FROM state s JOIN merges m ON s.token = m.first AND s.next // 256 = m.second
-      GROUP BY s.piece) best ON s.piece = best.piece
-    WHERE s.pos <> best.pair % 256))
+    SELECT s.place, CASE WHEN (s.place & 255) = ((best.pair >> 8) & 255) THEN best.pair >> 16 ELSE s.token END AS token,
+           best.pair IS NULL AS done
+    FROM state s LEFT JOIN (
+      SELECT s.place >> 8 AS piece, min((m.rank << 16) | ((s.place & 255) << 8) | ((s.next >> 16) & 255)) AS pair
+      FROM state s JOIN merges m ON ((s.token << 16) | (s.next & 65535)) = m.both
+      WHERE (s.next >> 24) = (s.place >> 8) AND NOT s.done
+      GROUP BY s.place >> 8) best ON (s.place >> 8) = best.piece
+    WHERE NOT s.done AND (best.pair IS NULL OR (s.place & 255) <> (best.pair & 255))))
+SELECT place >> 8 AS piece, token FROM state WHERE done ORDER BY place
 """
 
 _MERGE_ALL = """
@@ -80,9 +85,6 @@ WITH RECURSIVE state AS (
         LEFT JOIN merges m ON s.token = m.first AND s.next = m.second)
       WHERE best IS NOT NULL))
   WHERE NOT gone)
-"""
-
-_RESULT = """
 SELECT piece, token FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USING (piece, step)
 ORDER BY piece, pos
 """
@@ -110,7 +112,7 @@ class Codec:
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         # Without a spill folder nothing is left behind on an executor's disk.
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._table("merges", first=first, second=second, rank=rank)
+        self._table("merges", first=first, second=second, both=(first << 16) | second, rank=rank)
         self._table("vocabulary", token=np.array(list(self.ranks.values()), np.int32),
                     characters=pa.array([t.decode("latin-1") for t in self.ranks]))
         self._forget()
@@ -132,7 +134,7 @@ class Codec:
         pos = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
         self.db.register("start", pa.table({"piece": piece, "pos": pos.astype(np.int32),
                                             "token": self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]}))
-        found = self.db.execute(query + _RESULT).fetchnumpy()
+        found = self.db.execute(query).fetchnumpy()
         self.db.unregister("start")
         return found["token"].astype(np.int32), np.bincount(found["piece"], minlength=len(pieces))
 
