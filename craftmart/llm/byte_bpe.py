@@ -229,3 +229,20 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
         return pa.concat_arrays([codec.decode(part) for part in _slices(rows, 4)])
 
     return run.asNondeterministic()(ids)
+
+
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``decoded``, the bytes
+    that these ids stand for. One Python process does both, where ``encode``
+    followed by ``decode`` keeps two for each task."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def run(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks.value)
+        parts = []
+        for part in _slices(texts, 1):
+            ids = codec.encode(part.to_pylist())
+            parts.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    return run.asNondeterministic()(text)

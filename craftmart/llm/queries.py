@@ -78,10 +78,10 @@ def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = N
     rank file, by default the multilingual one in ``$TOKENIZER_DIR``."""
     ranks = byte_bpe.share_ranks(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"],
                                                                   "byte_bpe_multi_50k.tiktoken"))
-    ids = read_documents(spark, folder).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return (ids.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    _joined_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    coded = read_documents(spark, folder).select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        _joined_digest(F.col("coded.ids")).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
