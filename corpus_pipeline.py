@@ -48,9 +48,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
     ranks = byte_bpe.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    intact = byte_bpe.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    intact = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("ids"),
+                        F.size("coded.ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [
