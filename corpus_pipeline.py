@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from craftmart.llm import byte_bpe, decontaminate, shingle_join, site_lines, toxicity
-from craftmart.llm.texts import is_held_out, read_documents
+from craftmart.llm.texts import is_held_out, read_documents, small_batches
 from craftmart.session import materialize
 
 TOXIC_FROM = 0.3
@@ -21,6 +21,7 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score under ``TOXIC_FROM``."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     examples = docs.where(~is_held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id")
     scored = toxicity.score(docs, toxicity.fit(examples), "__toxicity")
@@ -29,6 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines found on ten sites or more; ``n_chars`` follows the text."""
+    small_batches(spark)
     cleaned = site_lines.remove_spread_lines(docs, min_sites=10)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -37,6 +39,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares most runs of five words."""
+    small_batches(spark)
     return shingle_join.keep_one_per_group(docs)
 
 
@@ -47,6 +50,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
+    small_batches(spark)
     ranks = byte_bpe.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
     intact = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")

@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# Rows that Spark hands to a Python worker at once.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of ``BATCH_ROWS`` at
+    most. With Spark's default of 10,000 a worker holds three times the memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table of documents."""
+    """The stored table of documents, set up for handing its texts to Python."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
