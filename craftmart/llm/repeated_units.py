@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from craftmart.session import materialize
+
 # A unit ends at a line end, or at an empty line.
 UNIT_ENDS = {"line": r"\n", "paragraph": r"\n[^\S\n]*\n"}
 
+SHARES = 1000
+
 
 def _unit_digests(unit: str, min_words: int):
     ends = re.compile(UNIT_ENDS[unit])
@@ -60,10 +64,18 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 8) -> D
              .mapInArrow(_unit_digests(unit, min_words), "doc_id long, copy long, start int, stop int, digest binary"))
     # The first occurrence is a minimum, which each task finds for its own rows
     # before the shuffle; a unit repeated everywhere is one row per task.
-    first = (units.groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    return (units.join(first, "digest")
+    first = materialize(units.groupBy("digest")
+                        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1"), "first-units")
+    # A unit with over one in SHARES of the repeated rows is joined in several
+    # parts. There are fewer than SHARES such units, so their list is small.
+    rows = first.agg(F.sum("n")).first()[0] or 1
+    parts = F.ceil(F.col("n") * SHARES / rows).cast("int")
+    common = first.where(parts > 1).select("digest", parts.alias("parts"))
+    dealt = (units.join(F.broadcast(common), "digest", "left")
+             .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("parts", F.lit(1))).cast("int")))
+    first = first.select("digest", "first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return (dealt.join(first, ["digest", "part"])
             .where(F.struct("doc_id", "start") > F.col("first"))
             .select("doc_id", "copy", "start", "stop", "digest"))
 

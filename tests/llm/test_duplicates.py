@@ -82,3 +82,10 @@ def test_repeated_lines(docs, rows, none):
         assert got[i].text == (None if text is None else "".join(kept))
         assert got[i].n_removed == len(text or "") - len("".join(kept))
     assert repeated_units.remove_repeated_units(none).count() == 0
+
+
+def test_a_line_in_every_document_stays_once(spark):
+    common = "this one line stands in every single document here"
+    rows = [(i, f"{common}\nonly document number {i} has this second line of its own") for i in range(300)]
+    found = repeated_units.repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.stop) for r in found) == [(i, 0, len(common) + 1) for i in range(1, 300)]
