@@ -68,6 +68,20 @@ def test_lines_on_many_sites(docs, rows, none):
     assert site_lines.remove_spread_lines(none, 8).count() == 0
 
 
+def test_articles_copied_to_many_sites_stay(spark):
+    """Twelve sites carry one article, twelve another with a word changed on
+    each, and every site puts the same three-line menu above a text of its own."""
+    menu = "Home and garden\nYour basket is empty\nSign in or register"
+    article = "\n".join(" ".join(f"word{i}x{k}" for k in range(20)) for i in range(12))
+    edited = [article.replace("word", "term").replace(f"term{i}x7", f"changed{i}") for i in range(12)]
+    own = ["\n".join(" ".join(f"own{i}x{n}x{k}" for k in range(9)) for n in range(3)) for i in range(12)]
+    texts = [f"{menu}\n{article}"] * 12 + edited + [f"{menu}\n{x}" for x in own]
+    docs = spark.createDataFrame([(i, f"site{i % 12}", x) for i, x in enumerate(texts)],
+                                 "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in site_lines.remove_spread_lines(docs, 10).collect()}
+    assert [got[i] for i in range(len(texts))] == [article] * 12 + edited + own
+
+
 def test_repeated_lines(docs, rows, none):
     seen = set()
     got = {r.doc_id: r for r in repeated_units.remove_repeated_units(docs).collect()}
