@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 COMPONENTS = 32
 # k-mers in a tuple. With one, order would not matter.
 PICKED = 2
-# Long texts are cut into pairs of words; shorter ones have too few of these
-# and are cut into runs of characters.
-SHORT_TEXT = 400
-CHARACTERS = 4
+# A k-mer is a run of 2**DOUBLINGS characters. Texts of every length and script
+# are cut alike, so that any two can be compared.
+DOUBLINGS = 2
 
-# A k-mer is one long: its hash above, its position in the low bits. Texts may
+# It is kept as one long: its hash above, its position in the low bits. Texts may
 # have up to 2**27 k-mers; the hash keeps 36 bits.
 _POSITION_BITS = 27
 _POSITION = (1 << _POSITION_BITS) - 1
@@ -41,13 +40,15 @@ def _bind(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def _kmers(text: Column) -> Column:
-    """The text's k-mers, packed. A text of one word has one k-mer."""
-    pairs = _bind(F.split(F.trim(text), r"\s+"), lambda words: F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))),
-        lambda word, i: _packed(F.xxhash64(word, F.get(words, i + 1)), i)))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - CHARACTERS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: _packed(F.xxhash64(F.substring(text, i, F.lit(CHARACTERS))), i))
-    return F.when(F.length(text) < SHORT_TEXT, runs).otherwise(pairs)
+    """The text's k-mers, packed. A text shorter than a k-mer has one."""
+    def doubled(runs: Column, size: int) -> Column:
+        return _bind(runs, lambda runs: F.transform(runs, lambda run, i: F.xxhash64(run, F.get(runs, i + size))))
+
+    runs = F.split(text, "")
+    for k in range(DOUBLINGS):
+        runs = doubled(runs, 2**k)
+    whole = F.greatest(F.length(text) - 2**DOUBLINGS + 1, F.lit(1))
+    return F.transform(F.slice(runs, 1, whole), _packed)
 
 
 def _numbered(kmers: Column) -> Column:
