@@ -46,8 +46,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without lines that an earlier document holds."""
-    return repeated_units.remove_repeated_units(read_documents(spark, folder))
+    """Every document's text without lines, however short, that occurred before."""
+    return repeated_units.remove_repeated_units(read_documents(spark, folder), min_words=1)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

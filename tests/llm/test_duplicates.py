@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
-from craftmart.llm import repeated_units, shingle_join, site_lines, suffix_dedup
+from craftmart.llm import queries, repeated_units, shingle_join, site_lines, suffix_dedup
 
 
 def test_repeated_strings(docs, rows, none):
@@ -103,3 +103,10 @@ def test_a_line_in_every_document_stays_once(spark):
     rows = [(i, f"{common}\nonly document number {i} has this second line of its own") for i in range(300)]
     found = repeated_units.repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.start, r.stop) for r in found) == [(i, 0, len(common) + 1) for i in range(1, 300)]
+
+
+def test_short_repeated_lines_go_from_stored_documents(spark, tmp_path):
+    texts = ["All rights reserved.\n\none", "two\n\nall rights  reserved.\n\n没有空格的一行", "没有空格的一行\nthree\ntwo"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in queries.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {0: texts[0], 1: "two\n\n\n没有空格的一行", 2: "three\n"}
