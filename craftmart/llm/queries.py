@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from craftmart.llm import (byte_bpe, decontaminate, language_centroids, repeated_units, secret_scan, shingle_join,
-                           site_lines, suffix_dedup, toxicity)
+from craftmart.llm import (byte_bpe, decontaminate, embedding_whitening, language_centroids, lexical_search,
+                           minhash_dedup, repeated_units, secret_scan, shingle_join, site_lines, suffix_dedup, toxicity)
 from craftmart.llm.texts import is_held_out, read_documents
 from craftmart.session import materialize
 
@@ -95,3 +95,20 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     found = suffix_dedup.remove_repeated_strings(read_documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 components with most variance."""
+    return embedding_whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=16)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 80 percent of their runs of four words, and
+    tell which one of each group stays."""
+    found = minhash_dedup.near_duplicates(read_documents(spark, folder), width=4, least=Fraction(4, 5))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
