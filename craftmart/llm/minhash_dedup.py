@@ -31,12 +31,18 @@ from craftmart.session import materialize
 # Two sets of which four fifths agree share one of 32 bands of four hashes but for
 # a chance of 5 in 100 million.
 BANDS, ROWS = 32, 4
-# A batch of the comparison is 64 hashes, of which one bit each is kept.
-BATCHES = 16
+# Signatures keep one bit each of 64 hashes in a long. These are the longs that have
+# been compared after each batch; documents that many others resemble, but not enough
+# to be joined with them, get a longer signature.
+BATCHES = (1, 2, 4, 8, 16)
+FINE_BATCHES = (4, 32)
+# Rows of such documents (about 450 bytes each) that are sent to every task, so that
+# a crowded band is dealt out evenly; more are joined by a shuffle.
+SENT_ROWS = 100_000
 # The chance that a similar pair may be given up at a batch.
 MISS = 1e-6
 
-_MULTIPLIERS = mix(np.arange(1, 1 + max(BANDS * ROWS, 64 * BATCHES), dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mix(np.arange(1, 1 + 64 * FINE_BATCHES[-1], dtype=np.uint64)) | np.uint64(1)
 
 
 def _minima(sets: list[np.ndarray], count: int) -> np.ndarray:
@@ -59,6 +65,15 @@ def _lists(rows: np.ndarray) -> pa.Array:
                                     pa.array(rows.ravel().view(np.int64)))
 
 
+def _bands(values: np.ndarray) -> np.ndarray:
+    """A hash of each band of the signatures and its number."""
+    values = values[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
+    key = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(values), axis=0)
+    for row in range(ROWS):
+        key = mix(key + values[:, :, row])
+    return key
+
+
 def _banded(width: int):
     """Size, a digest and the hashed bands of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +81,7 @@ def _banded(width: int):
             full = [i for i, s in enumerate(sets) if len(s)]
             bands = np.zeros((len(sets), BANDS), np.uint64)
             if full:
-                values = _minima([sets[i] for i in full], BANDS * ROWS).reshape(-1, BANDS, ROWS)
-                key = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(full), axis=0)
-                for row in range(ROWS):
-                    key = mix(key + values[:, :, row])
-                bands[full] = key
+                bands[full] = _bands(_minima([sets[i] for i in full], BANDS * ROWS))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]), _lists(bands)],
@@ -79,14 +90,17 @@ def _banded(width: int):
     return run
 
 
-def _sketches(width: int):
-    """``BATCHES`` longs per document: a bit of each of its MinHash values."""
+def _sketches(width: int, longs: int):
+    """Size, bands and ``longs`` longs of signature per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, width):
-            bits = (_minima(sets, 64 * BATCHES) & np.uint64(1)).astype(np.uint8)
+            values = _minima(sets, 64 * longs)
+            bits = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 _lists(np.packbits(bits, axis=1).view(np.uint64))], ["node", "size", "sketch"])
+                 pa.FixedSizeListArray.from_arrays(pa.array(_bands(values).astype(np.uint32).view(np.int32).ravel()), BANDS)
+                 .cast(pa.list_(pa.int32())),
+                 _lists(bits.view(np.uint64))], ["node", "size", "bands", "sketch"])
 
     return run
 
@@ -115,31 +129,34 @@ def _linked(width: int, least: Fraction):
     return run
 
 
-def least_agreements(least: float, miss: float = MISS) -> list[int]:
-    """For each batch, the agreements up to then below which the probability that
-    two sets are ``least`` alike is under ``miss``; all likenesses are held equally
+def least_agreements(seen: int, least: float) -> int:
+    """Of ``seen`` compared bits, the agreements below which the probability that two
+    sets are ``least`` alike is under ``MISS``; all likenesses are held equally
     probable before. Of two sets, a share j alike, (1 + j) / 2 of the bits agree."""
     share = (np.linspace(0, 1, 4001)[1:-1] + 1) / 2
-    out = []
-    for seen in range(64, 64 * BATCHES + 1, 64):
-        agreed = np.arange(seen + 1)[:, None]
-        chance = agreed * np.log(share) + (seen - agreed) * np.log(1 - share)
-        chance = np.exp(chance - chance.max(axis=1, keepdims=True))
-        alike = chance[:, share >= (1 + least) / 2].sum(axis=1) / chance.sum(axis=1)
-        out.append(int(np.argmax(alike >= miss)))
-    return out
-
-
-def may_be_linked(left: Column, right: Column, least: float) -> Column:
-    """Whether two sketches pass every batch; later ones are only looked at if the
-    earlier ones passed."""
-    agreed, passed = F.lit(0), F.lit(True)
-    for i, enough in enumerate(least_agreements(least)):
-        agreed = agreed + 64 - F.bit_count(left[i].bitwiseXOR(right[i]))
-        passed = passed & (agreed >= enough)
+    agreed = np.arange(seen + 1)[:, None]
+    chance = agreed * np.log(share) + (seen - agreed) * np.log(1 - share)
+    chance = np.exp(chance - chance.max(axis=1, keepdims=True))
+    alike = chance[:, share >= (1 + least) / 2].sum(axis=1) / chance.sum(axis=1)
+    return int(np.argmax(alike >= MISS))
+
+
+def may_be_linked(left: Column, right: Column, least: float, batches: tuple[int, ...] = BATCHES) -> Column:
+    """Whether two signatures pass every batch; later ones are only looked at if
+    the earlier ones passed."""
+    agreed, done, passed = F.lit(0), 0, F.lit(True)
+    for end in batches:
+        for i in range(done, end):
+            agreed = agreed + 64 - F.bit_count(F.get(left, i).bitwiseXOR(F.get(right, i)))
+        passed, done = passed & (agreed >= least_agreements(64 * end, least)), end
     return passed
 
 
+def _low_bits(key: Column) -> Column:
+    """The lower half of a long, as ``bands`` holds it."""
+    return F.shiftright(F.shiftleft(key, 32), 32).cast("int")
+
+
 def _pairs(left: str, right: str) -> list[Column]:
     return [F.greatest(left, right).alias("a"), F.least(left, right).alias("b")]
 
@@ -170,7 +187,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: Fraction = Fraction(
     crowd = met.groupBy("node").agg(F.sum("n").alias("meets"))
     met_texts = materialize(texts.join(crowd.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                             .dropDuplicates(["doc_id"]), "candidates")
-    sketches = materialize(met_texts.mapInArrow(_sketches(width), "node long, size long, sketch array<long>"), "sketches")
+    sketched = lambda frame, longs: materialize(frame.mapInArrow(
+        _sketches(width, longs), "node long, size long, bands array<int>, sketch array<long>"), "sketches")
+    sketches = sketched(met_texts, BATCHES[-1])
 
     def links(pairs: DataFrame) -> DataFrame:
         side = lambda name: met_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
@@ -190,23 +209,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: Fraction = Fraction(
     apart = (met.join(hubs, "key").where("node <> hub").select("key", "node")
              .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     apart = materialize(_with_several_components(apart), "apart")
-    lone = (met_texts.join(apart.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_shingles(width), "node long, shingle long")
+    texts_of = lambda rows: met_texts.join(rows.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    lone = (texts_of(apart).mapInArrow(_shingles(width), "node long, shingle long")
             .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
             .groupBy("node").agg(F.count("*").alias("lone")))
     # x and y can be linked if either has least / (1 + least) of both sizes in common n-grams.
-    sized = (apart.join(sketches, "node").join(lone, "node", "left")
+    sized = (apart.join(sketches.select("node", "size"), "node").join(lone, "node", "left")
              .withColumn("reach", (F.col("size") - F.coalesce("lone", F.lit(0)))
                          * (least.numerator + least.denominator) / least.numerator - F.col("size")))
     ends = sized.groupBy("key").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
     sized = (sized.join(ends, "key").where("reach >= smallest - 0.001 and size <= farthest + 0.001")
-             .select("key", "node", "component", "size", "reach", "sketch"))
+             .select("key", "node", "component", "reach"))
     sized = materialize(_with_several_components(sized), "still-apart")
-    x, y = sized.alias("x"), sized.alias("y")
+    sized = materialize(sized.join(sketched(texts_of(sized), FINE_BATCHES[-1]), "node")
+                        .withColumn("band", _low_bits(F.col("key"))), "fine-sketches")
+    x, y = sized.alias("x"), (F.broadcast(sized) if sized.count() <= SENT_ROWS else sized).alias("y")
+    # A pair that shares several bands is looked at in the first.
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
                   & (F.col("x.reach") >= F.col("y.size") - 0.001) & (F.col("y.reach") >= F.col("x.size") - 0.001)
-                  & may_be_linked(F.col("x.sketch"), F.col("y.sketch"), alike)).select(*_pairs("x.node", "y.node"))
-    components = connected_components(found.unionAll(links(rest.distinct())))
+                  & may_be_linked(F.col("x.sketch"), F.col("y.sketch"), alike, FINE_BATCHES)
+                  & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))) \
+        .select(*_pairs("x.node", "y.node"))
+    late = materialize(links(rest), "late-links")
+    components = joined if late.isEmpty() else connected_components(found.unionAll(late))
 
     by_set = nodes.select("set_id", F.col("first.doc_id").alias("node"))
     return (summary.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left")
