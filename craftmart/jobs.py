@@ -265,8 +265,8 @@ def _merged_dimension(spark: SparkSession, folder: str, name: str, tuples,
     the new version and return the stored table."""
     wh = Warehouse.from_folder(spark, new_work_dir(spark, f"merge-{name}"), folder)
     rows = staging.usable_rows(*read_sources(spark, folder))
-    _, publication = load._merge_table(wh, name, tuples(rows), batch_ts)
-    wh.publish_many([publication] if publication else [])
+    merged = load.merge_table(wh, name, tuples(rows), batch_ts)
+    wh.publish_many([merged.version] if merged.version else [])
     return wh.read(name)
 
 

@@ -54,6 +54,19 @@ def assign_ids(rows: DataFrame, id_col: str, after: int,
                           .cast("long")).drop("_mid", "_part", "_pos", "_offset")
 
 
+# This many rows are numbered in a single task; it takes one stage instead of several.
+FEW_ROWS = 100_000
+
+
+def number_rows(rows: DataFrame, id_col: str, after: int, order_by: Sequence[str],
+                count: int) -> DataFrame:
+    """The ids of ``assign_ids`` for ``count`` rows, a number that the caller knows."""
+    if count > FEW_ROWS:
+        return assign_ids(rows, id_col, after, order_by)
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return rows.withColumn(id_col, (F.lit(after) + F.row_number().over(order)).cast("long"))
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """The largest id in ``df``, or 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(id_col)).collect()[0][0]
@@ -84,14 +97,17 @@ def unique_source(source: DataFrame, keys: Sequence[str],
 
 
 def merge_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                update_cols: Sequence[str], id_col: str) -> DataFrame:
+                update_cols: Sequence[str], id_col: str, checked: bool = False) -> DataFrame:
     """The rows a type-1 merge would write: source rows whose key is new
     (``id_col`` NULL) or whose values differ from a matching target row
     (that row's id). A key the target holds twice yields both ids. NULL
     keys never match. Only key, id and value columns of the target are read.
+
+    The source is used twice, so it should be a stored table. Two source rows with
+    one key fail the merge; ``checked`` says that there are none.
     """
     keys = list(keys)
-    src = unique_source(source, keys, update_cols)
+    src = source.select(*keys, *update_cols) if checked else unique_source(source, keys, update_cols)
     # The target is cut to the batch's keys first. They are the right side of a
     # semi-join, which Spark broadcasts when they measure small, so that a large
     # target isn't shuffled for a small batch.
@@ -104,44 +120,30 @@ def merge_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return joined.filter(F.col(id_col).isNull() | changed).select(id_col, *keys, *update_cols)
 
 
-def apply_delta(target: DataFrame, delta: DataFrame, keys: Sequence[str],
+def apply_delta(target: DataFrame, delta: DataFrame, new: DataFrame | None,
                 update_cols: Sequence[str], id_col: str, batch_ts: dt.datetime,
-                after: int, stamp_col: str = "load_dttm",
-                has_updates: bool = True, has_inserts: bool = True) -> DataFrame:
-    """The next table from a (materialized) merge delta.
-
-    Changed rows are overwritten by id and restamped; new rows get ids above
-    ``after`` in key order and the stamp. The target is joined only to the
-    changed rows, a side that adaptive execution broadcasts when it is
-    measured small, so a large target is read and rewritten without a
-    shuffle.
+                stamp_col: str = "load_dttm") -> DataFrame:
+    """The next table from a (materialized) merge delta and its new rows.
+
+    Changed rows are overwritten by id and restamped; ``new`` rows, numbered
+    already, are added with the stamp. The target is joined only to the changed
+    rows, a side that adaptive execution broadcasts when it is measured small,
+    so a large target is read and rewritten without a shuffle.
     """
-    out = target
-    if has_updates:
-        upd = delta.filter(F.col(id_col).isNotNull()).select(
-            id_col, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
-            F.lit(True).alias("_hit"))
-        joined = target.join(upd, id_col, "left")
-        cols = []
-        for name in target.columns:
-            if name in update_cols:
-                cols.append(F.when(F.col("_hit").isNotNull(), F.col(f"_new_{name}"))
-                            .otherwise(F.col(name)).alias(name))
-            elif name == stamp_col:
-                cols.append(F.when(F.col("_hit").isNotNull(), ntz(batch_ts))
-                            .otherwise(F.col(name)).alias(name))
-            else:
-                cols.append(F.col(name))
-        out = joined.select(*cols)
-    if has_inserts:
-        new = assign_ids(delta.filter(F.col(id_col).isNull()).drop(id_col), id_col, after,
-                         list(keys))
-        fill = [F.col(c) if c in new.columns else
-                (ntz(batch_ts).alias(c) if c == stamp_col else
-                 F.lit(None).cast(target.schema[c].dataType).alias(c))
-                for c in target.columns]
-        out = out.unionByName(new.select(*fill))
-    return out
+    upd = delta.filter(F.col(id_col).isNotNull()).select(
+        id_col, *[F.col(c).alias(f"_new_{c}") for c in update_cols], F.lit(True).alias("_hit"))
+    hit, values = F.col("_hit").isNotNull(), {c: F.col(f"_new_{c}") for c in update_cols}
+    values[stamp_col] = ntz(batch_ts)
+    out = target.join(upd, id_col, "left").select(*[
+        F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+        for c in target.columns])
+    if new is None:
+        return out
+    fill = [F.col(c) if c in new.columns else
+            (ntz(batch_ts).alias(c) if c == stamp_col else
+             F.lit(None).cast(target.schema[c].dataType).alias(c))
+            for c in target.columns]
+    return out.unionByName(new.select(*fill))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],

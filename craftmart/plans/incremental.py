@@ -12,11 +12,12 @@ the previous report and mark in force, and a rerun redoes the same work.
 
 Finding the delta does not join every fact to every dimension. Each
 table is filtered on its own stamp (a filter Parquet can use to skip row
-groups); the changed dimension ids flag the facts that use them; only
-those candidate facts are joined to the dimensions to apply the exact
-rule. Adaptive execution broadcasts the changed-id sets when they are
-measured small and falls back to shuffled joins when a load touched many
-dimension rows.
+groups), and the facts that use a changed dimension row are found by its id;
+a dimension without changes costs no scan of the fact. Only these candidate
+facts are joined to the dimensions to apply the exact rule.
+
+The report is stored in parts, by customer. A refresh reads and rewrites only the
+parts of the changed customers, and checks only recomputed rows.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from craftmart import schemas
 from craftmart.functions import ntz
-from craftmart.operators.merge import assign_ids, max_id
+from craftmart.operators.merge import max_id, number_rows
+from craftmart.operators.quality import assert_valid
 from craftmart.plans import report as rep
 from craftmart.session import materialize
 from craftmart.sources.warehouse import Warehouse
@@ -50,21 +53,18 @@ def watermark_value(wh: Warehouse) -> dt.datetime:
     return FLOOR_MARK if row is None else row.load_dttm
 
 
-def _changed_ids(dim: DataFrame, id_col: str, mark: dt.datetime, flag: str) -> DataFrame:
-    return dim.filter(F.col("load_dttm") > ntz(mark)).select(id_col).distinct() \
-        .withColumn(flag, F.lit(True))
-
-
 def candidate_facts(fact: DataFrame, products: DataFrame, craftsmen: DataFrame,
                     customers: DataFrame, mark: dt.datetime) -> DataFrame:
-    """Facts loaded after ``mark`` or using a dimension row loaded after it."""
-    flagged = (fact
-               .join(_changed_ids(products, "product_id", mark, "_p"), "product_id", "left")
-               .join(_changed_ids(craftsmen, "craftsman_id", mark, "_c"), "craftsman_id", "left")
-               .join(_changed_ids(customers, "customer_id", mark, "_u"), "customer_id", "left"))
-    hit = ((F.col("load_dttm") > ntz(mark)) | F.col("_p").isNotNull()
-           | F.col("_c").isNotNull() | F.col("_u").isNotNull())
-    return flagged.filter(hit).select(*fact.columns)
+    """Facts loaded after ``mark`` or using a dimension row loaded after it, each once."""
+    stamp = F.col("load_dttm")
+    found = fact.filter(stamp > ntz(mark))
+    rest = fact.filter((stamp <= ntz(mark)) | stamp.isNull())
+    for dim, id_col in ((products, "product_id"), (craftsmen, "craftsman_id"),
+                        (customers, "customer_id")):
+        changed = dim.filter(stamp > ntz(mark)).select(id_col)
+        found = found.unionByName(rest.join(changed, id_col, "left_semi").select(*fact.columns))
+        rest = rest.join(changed, id_col, "left_anti").select(*fact.columns)
+    return found
 
 
 def change_delta(fact: DataFrame, products: DataFrame, craftsmen: DataFrame,
@@ -135,36 +135,52 @@ def refresh_report(wh: Warehouse, top_scope: str = "customer",
     mark = watermark_value(wh)
     fact, products = wh.read("f_order"), wh.read("d_product")
     craftsmen, customers = wh.read("d_craftsman"), wh.read("d_customer")
+    base = wh.report_version()
+    in_parts = base is not None and base.parts is not None
     # One row per changed customer; small next to the fact, and read twice
-    # (summary and recompute), so it is written once to the shared folder.
+    # (recompute and report ids), so it is written once to the shared folder.
+    seen = Observation()
     changed = materialize(
-        changed_customers(change_delta(fact, products, craftsmen, customers, mark)),
+        changed_customers(change_delta(fact, products, craftsmen, customers, mark)).observe(
+            seen, F.count(F.lit(1)).alias("n"), F.max("last_change").alias("watermark"),
+            F.collect_set(report_part(base.part_size if in_parts else 1)).alias("parts")),
         "changed-customers")
-    summary = changed.agg(F.count(F.lit(1)).alias("n"),
-                          F.max("last_change").alias("watermark")).collect()[0]
-    if summary.n == 0:
+    summary = seen.get
+    if summary["n"] == 0:
         return {"customers": 0, "inserted": 0, "updated": 0, "watermark": mark,
                 "version": None}
     rows = recompute_rows(fact, products, craftsmen, customers, changed, top_scope)
-    report = wh.read_report()
-    # The recomputed rows (changed customers only) take the ids they
-    # already have; written once, they are the small side of every join
-    # below, so the unchanged bulk of the report is copied without a shuffle.
+    report = wh.read_parts(base.path if base else None, summary["parts"], schemas.REPORT)
+    # The recomputed rows (changed customers only) take the ids they already
+    # have; written once, they are the small side of the join that keeps the
+    # other rows of the same parts.
     ids = (report.select(*REPORT_KEY, "id")
            .join(changed.select("customer_id"), "customer_id", "left_semi"))
-    matched = materialize(rows.join(ids, REPORT_KEY, "left"),
-                          "recomputed-rows")
-    counts = matched.agg(F.count_if(F.col("id").isNull()).alias("ins"),
-                         F.count_if(F.col("id").isNotNull()).alias("upd")).collect()[0]
+    seen, is_new = Observation(), F.col("id").isNull()
+    matched = materialize(rows.join(ids, REPORT_KEY, "left").observe(
+        seen, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old")), "recomputed-rows")
+    n_new, n_old = seen.get["new"], seen.get["old"]
+    spec = schemas.REPORT_SPEC
+    assert_valid(matched, [c for c in spec.required if c != "id"], spec.key, spec.name)
     kept = report.join(matched.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    nxt = kept.unionByName(matched.filter(F.col("id").isNotNull()).select(*report.columns))
-    if counts.ins:
-        new = assign_ids(matched.filter(F.col("id").isNull()).drop("id"), "id",
-                         max_id(report, "id"), REPORT_KEY)
+    nxt = kept.unionByName(matched.filter(~is_new).select(*report.columns))
+    last = base.max_id if in_parts else max_id(report, "id")
+    if n_new:
+        new = number_rows(matched.filter(is_new).drop("id"), "id", last, REPORT_KEY, n_new)
         nxt = nxt.unionByName(new.select(*report.columns))
-    version = wh.write_report(nxt)
+    name = wh.new_report_version()
+    size = base.part_size if in_parts else (n_new + n_old) // wh.part_report_rows + 1
+    version = wh.write_parts("customer_report", wh.report_path(name), nxt, spec, report_part(size), size,
+                             base.path if in_parts else None)
+    version.max_id = last + n_new
+    wh.publish_many([version])
     if on_report_written is not None:
-        on_report_written(version)
-    wh.append_log(summary.watermark, version)
-    return {"customers": summary.n, "inserted": counts.ins, "updated": counts.upd,
-            "watermark": summary.watermark, "version": version}
+        on_report_written(name)
+    wh.append_log(summary["watermark"], name)
+    return {"customers": summary["n"], "inserted": n_new, "updated": n_old,
+            "watermark": summary["watermark"], "version": name}
+
+
+def report_part(parts: int) -> Column:
+    """The part of the report, of so many, that holds a customer."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("long")

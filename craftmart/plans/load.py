@@ -1,27 +1,28 @@
 """Loading one source batch into the star schema.
 
-Order of work: stage the batch (latest versions, customer join,
-quarantine), merge the three type-1 dimensions on their natural keys,
-resolve each fact candidate to the merged dimension ids, then merge the
-order fact. Every table is written to a new directory and published only
-when complete, dimensions before the fact, so a failed stage leaves the
-earlier published tables in force.
+Order of work: stage the batch (latest versions, customer join, quarantine)
+and look each row's craftsman, product and customer up in the dimensions, in one
+pass that also counts what they lack; merge the dimensions that have something
+to merge; then merge the order fact. A merge writes only the parts of a table that
+hold changed rows, to a new directory. Everything is published together at the
+end, so a failed stage leaves the earlier published tables in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from craftmart import schemas
 from craftmart.functions import ntz
 from craftmart.operators.dedup import pick_per_key
-from craftmart.operators.merge import apply_delta, merge_delta, upsert
+from craftmart.operators.merge import apply_delta, merge_delta, number_rows, upsert
 from craftmart.plans import staging
 from craftmart.session import materialize
-from craftmart.sources.warehouse import Warehouse
+from craftmart.sources.warehouse import Version, Warehouse
 
 
 class StaleBatch(ValueError):
@@ -95,32 +96,94 @@ def max_stamp(wh: Warehouse) -> dt.datetime | None:
     return max(stamps) if stamps else None
 
 
-def _merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.datetime,
-                 check_unique: bool = True):
-    """Type-1 merge of ``source`` (natural key and update columns) into table
-    ``name``. Returns (counts row, pending publication or None).
+@dataclass
+class Merged:
+    """What a merge did to a table: ``schemas.LOAD_COUNTS``, the version to publish
+    and the new rows with their ids (both None if there are none)."""
 
-    The delta (new keys and changed values) is computed and written first;
-    it is small next to the table. With no delta, no version is written.
-    Otherwise the next version is the table joined by id to the changed
-    rows (see ``operators.merge.apply_delta``) plus the new rows, written
-    and checked in one pass that also counts rows and the largest id.
+    counts: tuple
+    version: Version | None = None
+    new: DataFrame | None = None
+
+
+def merge_changes(wh: Warehouse, name: str, changes: DataFrame, batch_ts: dt.datetime) -> Merged:
+    """Write the next version of table ``name`` from ``changes``: its id column
+    (NULL for new rows), natural key and update columns.
+
+    The changes are written first, and counted on the way. Without any, no version
+    is written. Otherwise only the parts that hold a changed id, and those that the new
+    ids fall into, are read and rewritten.
     """
     spec = schemas.WAREHOUSE_SPECS[name]
-    target = wh.read(name)
-    delta = materialize(merge_delta(target, source, spec.natural_key, spec.update_cols,
-                                    spec.id_col), f"delta-{name}")
-    summary = delta.agg(F.count_if(F.col(spec.id_col).isNull()).alias("ins"),
-                        F.count_if(F.col(spec.id_col).isNotNull()).alias("upd")).collect()[0]
-    if summary.ins + summary.upd == 0:
-        before = wh.row_count(name)
-        return (name, before, 0, 0, before), None
-    after = wh.max_id(name)
-    nxt = apply_delta(target, delta, spec.natural_key, spec.update_cols, spec.id_col, batch_ts,
-                      after, has_updates=summary.upd > 0, has_inserts=summary.ins > 0)
-    path, row = wh.write_then_check(name, nxt, check_unique=check_unique, publish=False)
-    counts = (name, row["_rows"] - summary.ins, summary.ins, summary.upd, row["_rows"])
-    return counts, (name, path, row["_max_id"], row["_rows"], row["_max_stamp"])
+    current = wh.current(name)
+    size = current.part_size if current and current.part_size else wh.part_ids
+    part = F.floor(F.col(spec.id_col) / size)
+    seen, is_new = Observation(), F.col(spec.id_col).isNull()
+    delta = materialize(changes.observe(
+        seen, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("changed"),
+        F.collect_set(part).alias("parts")), f"delta-{name}")
+    n_new, n_changed = seen.get["new"], seen.get["changed"]
+    last, before, _ = wh.stats(name)
+    counts = (name, before, n_new, n_changed, before + n_new)
+    if n_new + n_changed == 0:
+        return Merged(counts)
+
+    new, touched = None, set(seen.get["parts"])
+    if n_new:
+        new = number_rows(delta.filter(is_new).drop(spec.id_col), spec.id_col, last,
+                          spec.natural_key, n_new)
+        touched |= set(range((last + 1) // size, (last + n_new) // size + 1))
+    in_parts = current is not None and current.parts is not None
+    target = wh.read_parts(current.path, sorted(touched), spec.schema) if in_parts else wh.read(name)
+    version = wh.write_parts(
+        name, wh.new_dir(name), apply_delta(target, delta, new, spec.update_cols, spec.id_col, batch_ts),
+        spec, part, size, current.path if in_parts else None)
+    version.max_id, version.rows, version.max_stamp = last + n_new, before + n_new, batch_ts
+    return Merged(counts, version, new)
+
+
+def merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.datetime) -> Merged:
+    """Type-1 merge of ``source`` (natural key and update columns) into a table."""
+    spec = schemas.WAREHOUSE_SPECS[name]
+    source = materialize(source.select(*spec.natural_key, *spec.update_cols), f"source-{name}")
+    return merge_changes(wh, name, merge_delta(wh.read(name), source, spec.natural_key, spec.update_cols,
+                                               spec.id_col), batch_ts)
+
+
+DIMENSIONS = (schemas.CRAFTSMAN_SPEC, schemas.PRODUCT_SPEC, schemas.CUSTOMER_SPEC)
+
+
+def _stored(col: str) -> str:
+    return f"_stored_{col}"
+
+
+def look_up_members(staged: DataFrame, wh: Warehouse) -> DataFrame:
+    """Staged rows with the warehouse ids of their craftsman, product and customer
+    in place of the source's, NULL for new ones, and the values stored for them.
+    A member that is stored twice gives a row for each."""
+    rows = staged.drop(*[spec.id_col for spec in DIMENSIONS])
+    for spec in DIMENSIONS:
+        rows = rows.join(wh.read(spec.name).select(
+            spec.id_col, *spec.natural_key, *[F.col(c).alias(_stored(c)) for c in spec.update_cols]),
+            list(spec.natural_key), "left")
+    return rows
+
+
+def differs(spec: schemas.TableSpec) -> Column:
+    """Whether a looked-up row's member is new or has other values than are stored."""
+    out = F.col(spec.id_col).isNull()
+    for c in spec.update_cols:
+        out = out | ~F.col(c).eqNullSafe(F.col(_stored(c)))
+    return out
+
+
+def member_changes(rows: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """The new and changed members among looked-up rows, with the values of the
+    latest row of each."""
+    keys = [*spec.natural_key, spec.id_col]
+    values = [*spec.update_cols, *[_stored(c) for c in spec.update_cols]]
+    latest = pick_per_key(rows.select(*keys, *values, *staging.LATEST_FIRST), keys, staging.LATEST_FIRST)
+    return latest.filter(differs(spec)).select(spec.id_col, *spec.natural_key, *spec.update_cols)
 
 
 def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
@@ -136,37 +199,49 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     if latest is not None and batch_ts <= latest:
         raise StaleBatch(f"batch_ts {batch_ts} is not later than stored stamp {latest}")
 
-    # The staged batch feeds the quarantine, three dimensions and the facts;
+    # The looked-up batch feeds the quarantine, the dimensions and the facts;
     # writing it once to the shared folder cuts the lineage back to the raw
     # extracts, so a lost executor does not re-run the deduplication.
-    staged = materialize(staging.staged_with_reasons(orders, customers), "staged-batch")
-    quarantine_path, quarantine_row = wh.write_then_check(
-        "quarantine", staging.quarantine(staged).withColumn("load_dttm", ntz(batch_ts)),
-        check_unique=False, publish=False)
-    rows = staging.usable(staged)
-
-    counts, pending = [], []
-    for name, tuples in (("d_craftsman", staging.craftsman_tuples(rows)),
-                         ("d_product", staging.product_tuples(rows)),
-                         ("d_customer", staging.customer_tuples(rows))):
-        count, publication = _merge_table(wh, name, tuples, batch_ts)
-        counts.append(count)
-        if publication:
-            pending.append(publication)
-    dims = {p[0]: wh.read_version(p[0], p[1]) for p in pending}
-    resolved = resolve_keys(staging.stage_facts(rows, batch_ts),
-                            dims.get("d_product", wh.read("d_product")),
-                            dims.get("d_craftsman", wh.read("d_craftsman")),
-                            dims.get("d_customer", wh.read("d_customer")))
-    # Existing order ids are unique already and new ones are numbered above
-    # the old maximum, so the fact check skips the whole-table key shuffle.
-    count, publication = _merge_table(wh, "f_order", fact_source(resolved), batch_ts,
-                                      check_unique=False)
-    counts.append(count)
-    if publication:
-        pending.append(publication)
+    seen, is_usable = Observation(), F.size("reasons") == 0
+    batch = materialize(look_up_members(staging.staged_with_reasons(orders, customers), wh).observe(
+        seen, F.count_if(~is_usable).alias("unusable"),
+        *[F.count_if(is_usable & differs(spec)).alias(spec.name) for spec in DIMENSIONS]), "staged-batch")
+    found, pending = seen.get, []
+    if found["unusable"]:
+        path = wh.new_dir("quarantine")
+        # An order whose other members are stored twice is still one order.
+        schemas.conform(staging.quarantine(batch).distinct().withColumn("load_dttm", ntz(batch_ts)),
+                        schemas.QUARANTINE).write.mode("errorifexists").parquet(path)
+        pending.append(Version("quarantine", path))
+
+    rows, counts = batch.filter(is_usable), []
+    for spec in DIMENSIONS:
+        if not found[spec.name]:
+            before = wh.row_count(spec.name)
+            counts.append((spec.name, before, 0, 0, before))
+            continue
+        merged = merge_changes(wh, spec.name, member_changes(rows, spec), batch_ts)
+        counts.append(merged.counts)
+        pending += [merged.version] if merged.version else []
+        if merged.new is not None:
+            new = merged.new.select(*spec.natural_key, F.col(spec.id_col).alias("_new_id"))
+            rows = rows.join(new, list(spec.natural_key), "left") \
+                .withColumn(spec.id_col, F.coalesce(spec.id_col, "_new_id")).drop("_new_id")
+
+    # The batch's range of creation dates lets the merge skip most of the fact.
+    seen, created = Observation(), F.col("order_created_date")
+    facts = materialize(fact_source(rows.withColumnRenamed("order_id", "source_order_id")).observe(
+        seen, F.min(created).alias("first"), F.max(created).alias("last")), "fact-source")
+    merged = Merged(("f_order", wh.row_count("f_order"), 0, 0, wh.row_count("f_order")))
+    if seen.get["first"] is not None:
+        spec = schemas.ORDER_SPEC
+        near = wh.read("f_order").filter(created.between(F.lit(seen.get["first"]), F.lit(seen.get["last"])))
+        merged = merge_changes(wh, "f_order", merge_delta(
+            near, facts, spec.natural_key, spec.update_cols, spec.id_col, checked=True), batch_ts)
+    counts.append(merged.counts)
+    pending += [merged.version] if merged.version else []
     # Quarantine, dimensions, fact and the record of this load become current
     # together, after all are written.
-    wh.publish_many([("quarantine", quarantine_path, None, quarantine_row["_rows"], None),
-                     *pending, wh.write_load_record(counts, batch_ts)])
+    wh.publish_many([*pending, Version("load_history", None, max_stamp=batch_ts,
+                                       loaded=[(name, new, changed) for name, _, new, changed, _ in counts])])
     return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)

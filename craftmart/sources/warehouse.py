@@ -9,6 +9,10 @@ and becomes visible only through a publication record:
   report directory it makes current, so the report and its high-water mark
   change together.
 
+A merge or a refresh writes only the parts of a table that hold changed rows. Its
+version names the one it builds on, from which readers take the other parts. Parts
+are ranges of ids, in the report groups of customers.
+
 A job that stops between a data write and its publication record leaves the
 previous version in force. Nothing is ever written over a directory that a
 plan may be reading. A single writer is assumed.
@@ -18,29 +22,64 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from craftmart import schemas
-from craftmart.operators.quality import assert_valid
-from craftmart.sources.files import check_schema, read_table, table_path
+from craftmart.operators.quality import ConstraintViolation, assert_valid
+from craftmart.sources.files import check_schema, table_path
+
+LOADED = StructType([f for f in schemas.LOAD_HISTORY.fields if f.name != "load_dttm"])
 
 CATALOG = StructType([
     StructField("seq", LongType(), True),
+    StructField("published_at", TimestampNTZType(), True),
     StructField("table_name", StringType(), True),
     StructField("path", StringType(), True),
-    StructField("published_at", TimestampNTZType(), True),
     StructField("max_id", LongType(), True),
     StructField("rows", LongType(), True),
     StructField("max_stamp", TimestampNTZType(), True),
+    StructField("parts", ArrayType(LongType()), True),
+    StructField("part_size", LongType(), True),
+    StructField("base", StringType(), True),
+    StructField("loaded", ArrayType(LOADED), True),
 ])
 
+
+@dataclass
+class Version:
+    """What the catalog records of a published version.
+
+    ``parts`` are the numbers of the parts it holds, NULL if it is stored whole;
+    ``base`` is the path of the version that holds the others. ``part_size`` is the
+    number of ids in a part, for the report the number of parts. ``loaded`` is
+    set for the record of a load: what it did to each table.
+    """
+
+    name: str
+    path: str | None
+    max_id: int | None = None
+    rows: int | None = None
+    max_stamp: dt.datetime | None = None
+    parts: list[int] | None = None
+    part_size: int | None = None
+    base: str | None = None
+    loaded: list[tuple] | None = None
+
+
+# Ids in a part of a table, and report rows in a part when it is first written.
+PART_IDS = 2_000_000
+PART_REPORT_ROWS = 1_000_000
+PART = "part"
+
 # Tables whose published versions add up (each load adds a slice) rather
 # than replace one another.
-APPEND_TABLES = frozenset({"quarantine", "source_checks", "load_history"})
+APPEND_TABLES = frozenset({"quarantine", "source_checks"})
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -55,42 +94,42 @@ def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> Data
 class Warehouse:
     """Dimensions, fact, quarantine, customer report and load log under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, part_ids: int = PART_IDS,
+                 part_report_rows: int = PART_REPORT_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.part_ids, self.part_report_rows = part_ids, part_report_rows
         self._catalog_path = f"{self.root}/_catalog"
-        self._catalog: list[tuple] | None = None
+        self._catalog: list[Version] | None = None
         # The newest load-log row, read once; this object's own appends keep
         # it current (a single writer is assumed).
         self._log_head: tuple | None = None
 
     # -- catalog -----------------------------------------------------------
-    def _catalog_rows(self) -> list[tuple]:
+    def _versions(self) -> list[Version]:
+        """All published versions, oldest first."""
         if self._catalog is None:
             df = _read_if_present(self.spark, self._catalog_path, CATALOG)
-            rows = [] if df is None else df.select("seq", "table_name", "path",
-                                                   "max_id", "rows", "max_stamp").collect()
-            self._catalog = sorted(tuple(r) for r in rows)
+            rows = [] if df is None else df.collect()
+            self._catalog = [Version(*r[2:]) for r in sorted(rows, key=lambda r: r.seq)]
         return self._catalog
 
-    def publish_many(self, entries: list[tuple]) -> None:
+    def current(self, name: str) -> Version | None:
+        """The newest published version of a table."""
+        return next((v for v in reversed(self._versions()) if v.name == name), None)
+
+    def publish_many(self, versions: list[Version]) -> None:
         """Make several written versions current together: one catalog file,
-        so readers see all of them or none. Entries are (name, path, largest
-        id, row count[, latest load stamp])."""
-        if not entries:
+        so readers see all of them or none."""
+        if not versions:
             return
-        seq = max((r[0] for r in self._catalog_rows()), default=0)
+        first = len(self._versions()) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(seq + i + 1, e[0], e[1], now, e[2], e[3], e[4] if len(e) > 4 else None)
-                for i, e in enumerate(entries)]
+        rows = [(first + i, now, *(getattr(v, f) for f in Version.__dataclass_fields__))
+                for i, v in enumerate(versions)]
         (self.spark.createDataFrame(rows, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
-        self._catalog = [*self._catalog_rows(),
-                         *[(r[0], r[1], r[2], r[4], r[5], r[6]) for r in rows]]
-
-    def _publish(self, name: str, path: str, max_id: int | None = None,
-                 count: int | None = None, max_stamp: dt.datetime | None = None) -> None:
-        self.publish_many([(name, path, max_id, count, max_stamp)])
+        self._catalog = [*self._versions(), *versions]
 
     def stats(self, name: str) -> tuple[int, int, dt.datetime | None]:
         """(largest id, row count, latest load stamp) of the published version.
@@ -99,16 +138,17 @@ class Warehouse:
         published without them (an attached table) is measured once, in one
         aggregation, and its catalog entry is repeated with the figures.
         """
-        rows = [r for r in self._catalog_rows() if r[1] == name]
-        if rows and None not in (rows[-1][3], rows[-1][4]) and \
-                (rows[-1][5] is not None or rows[-1][4] == 0):
-            return rows[-1][3], rows[-1][4], rows[-1][5]
+        version = self.current(name)
+        if version and None not in (version.max_id, version.rows) and \
+                (version.max_stamp is not None or version.rows == 0):
+            return version.max_id, version.rows, version.max_stamp
         spec = schemas.WAREHOUSE_SPECS[name]
         got = self.read(name).agg(F.max(spec.id_col), F.count(F.lit(1)),
                                   F.max("load_dttm")).collect()[0]
         figures = (int(got[0] or 0), int(got[1]), got[2])
-        if rows:
-            self._publish(name, rows[-1][2], *figures)
+        if version:
+            self.publish_many([Version(name, version.path, *figures, version.parts,
+                                       version.part_size, version.base)])
         return figures
 
     def row_count(self, name: str) -> int:
@@ -126,10 +166,9 @@ class Warehouse:
     def attach(self, tables: dict[str, str]) -> "Warehouse":
         """Publish existing table locations (for example an initial extract)
         for every table that has no published version yet. Nothing is copied."""
-        known = {r[1] for r in self._catalog_rows()}
-        for name, path in tables.items():
-            if name not in known:
-                self._publish(name, path)
+        known = {v.name for v in self._versions()}
+        self.publish_many([Version(name, path) for name, path in tables.items()
+                           if name not in known])
         return self
 
     @classmethod
@@ -139,22 +178,65 @@ class Warehouse:
         Parquet table of that name in ``folder``."""
         return cls(spark, root).attach({n: table_path(folder, n) for n in names})
 
-    def paths(self, name: str) -> list[str]:
-        rows = [r[2] for r in self._catalog_rows() if r[1] == name]
+    def _folders(self, path: str) -> list[str]:
+        """The folders that hold version ``path``: the version itself if it was
+        stored whole, or its parts and those it takes from earlier versions."""
+        by_path = {v.path: v for v in self._versions() if v.path}
+        version, found = by_path.get(path), {}
+        if version is None or version.parts is None:
+            return [path]
+        while version is not None:
+            for part in version.parts:
+                found.setdefault(part, f"{version.path}/{PART}={part}")
+            version = by_path.get(version.base)
+        return [found[part] for part in sorted(found)]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's published rows."""
         if name in APPEND_TABLES:
-            return list(dict.fromkeys(rows))
-        return rows[-1:]
+            return list(dict.fromkeys(v.path for v in self._versions() if v.name == name))
+        version = self.current(name)
+        return self._folders(version.path) if version else []
 
     def read(self, name: str) -> DataFrame:
         """The published version of a table, held to its declared schema."""
-        spec = schemas.WAREHOUSE_SPECS[name]
-        paths = self.paths(name)
-        if not paths:
-            return schemas.empty(self.spark, spec.schema)
-        # One scan over every published slice, however many loads added one.
-        return check_schema(self.spark.read.parquet(*paths), spec.schema, name)
-
-    def _new_dir(self, name: str) -> str:
+        if name == "load_history":
+            return self._load_history()
+        return self._read_folders(self.folders(name), schemas.WAREHOUSE_SPECS[name].schema, name)
+
+    def _read_folders(self, folders: list[str], schema: StructType, name: str) -> DataFrame:
+        if not folders:
+            return schemas.empty(self.spark, schema)
+        # One scan over every folder, however many versions they come from.
+        return check_schema(self.spark.read.parquet(*folders), schema, name)
+
+    def read_parts(self, path: str | None, parts: list[int], schema: StructType) -> DataFrame:
+        """The given parts of version ``path``, as far as it has them; all of a
+        version that is stored whole."""
+        ends = tuple(f"/{PART}={part}" for part in parts)
+        version = next((v for v in self._versions() if v.path == path), None)
+        folders = [] if path is None else self._folders(path)
+        if version is not None and version.parts is not None:
+            folders = [f for f in folders if f.endswith(ends)] if ends else []
+        return self._read_folders(folders, schema, path or "")
+
+    def write_parts(self, name: str, path: str, df: DataFrame, spec: schemas.TableSpec, part: Column,
+                    part_size: int, base: str | None) -> Version:
+        """Write ``df`` to ``path``, a folder for each ``part``, and return the version
+        to publish. Rows are checked for required columns on the way, so nothing
+        is read back; parts that ``df`` lacks are those of ``base``."""
+        seen = Observation()
+        measures = [F.count(F.lit(1)).alias("rows"), F.collect_set(PART).alias("parts"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.required]]
+        (schemas.conform(df, spec.schema).withColumn(PART, part).observe(seen, *measures)
+         .write.mode("errorifexists").partitionBy(PART).parquet(path))
+        found = seen.get
+        if missing := [c for c in spec.required if found[f"null_{c}"]]:
+            raise ConstraintViolation(f"{spec.name}: NULL(s) in {', '.join(missing)}")
+        return Version(name, path, rows=found["rows"], parts=sorted(found["parts"]),
+                       part_size=part_size, base=base)
+
+    def new_dir(self, name: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/{name}/v{stamp}-{uuid.uuid4().hex[:10]}"
 
@@ -172,7 +254,7 @@ class Warehouse:
             out = out.persist()
         try:
             assert_valid(out, spec.required, spec.key if check_unique else (), spec.name)
-            path = self._new_dir(name)
+            path = self.new_dir(name)
             out.write.mode("errorifexists").parquet(path)
         finally:
             if cache:
@@ -184,66 +266,32 @@ class Warehouse:
         """Check, write and publish a new version of a warehouse table."""
         spec = schemas.WAREHOUSE_SPECS[name]
         path = self.write_unpublished(name, df, spec, check_unique, cache)
-        self._publish(name, path)
+        self.publish_many([Version(name, path)])
         return path
 
-    def write_then_check(self, name: str, df: DataFrame, check_unique: bool = True,
-                         extra: dict | None = None, publish: bool = True):
-        """Write a new version, check it from the written files, then publish
-        it (unless ``publish`` is false: the caller publishes several versions
-        together); return (path, the check's summary row with any ``extra``
-        aggregates).
-
-        The plan runs once and nothing is cached; the check reads back only
-        the columns it needs, in one aggregation that also records the
-        version's largest id and row count. A version that fails the check is
-        never published, so readers keep the previous one.
-        """
-        spec = schemas.WAREHOUSE_SPECS[name]
-        path = self._new_dir(name)
-        schemas.conform(df, spec.schema).write.mode("errorifexists").parquet(path)
-        written = read_table(self.spark, path, spec.schema)
-        extra = dict(extra or {})
-        if spec.id_col:
-            extra["_max_id"] = F.max(spec.id_col)
-            extra["_max_stamp"] = F.max("load_dttm")
-        row = assert_valid(written, spec.required, spec.key if check_unique else (),
-                           spec.name, extra)
-        if publish:
-            self._publish(name, path, row["_max_id"] if spec.id_col else None, row["_rows"],
-                          row["_max_stamp"] if spec.id_col else None)
-        return path, row
-
-    def write_load_record(self, counts: list[tuple], batch_ts: dt.datetime) -> tuple:
-        """Write what a load did to each table, ``counts`` as in
-        ``schemas.LOAD_COUNTS``, and return the entry to publish with it."""
-        path = self._new_dir("load_history")
-        rows = [(batch_ts, name, inserted, updated) for name, _, inserted, updated, _ in counts]
-        (self.spark.createDataFrame(rows, schemas.LOAD_HISTORY).coalesce(1)
-         .write.mode("errorifexists").parquet(path))
-        return "load_history", path, None, len(rows), batch_ts
+    def _load_history(self) -> DataFrame:
+        df = _read_if_present(self.spark, self._catalog_path, CATALOG)
+        if df is None:
+            return schemas.empty(self.spark, schemas.LOAD_HISTORY)
+        return df.select(F.col("max_stamp").alias("load_dttm"), F.inline("loaded"))
 
     def load_stamps(self) -> list[dt.datetime]:
         """Stamps of all finished loads, ascending, from the catalog alone."""
-        return sorted(r[5] for r in self._catalog_rows() if r[1] == "load_history")
-
-    def read_version(self, name: str, path: str) -> DataFrame:
-        """A written (possibly not yet published) version of a table."""
-        return read_table(self.spark, path, schemas.WAREHOUSE_SPECS[name].schema)
+        return sorted(v.max_stamp for v in self._versions() if v.name == "load_history")
 
     # -- customer report and its load log -------------------------------------
     @property
     def _log_path(self) -> str:
         """The current load log: the folder named by the newest 'load_log'
         catalog row, or the first one."""
-        rows = [r[2] for r in self._catalog_rows() if r[1] == "load_log"]
-        return rows[-1] if rows else f"{self.root}/load_log"
+        version = self.current("load_log")
+        return version.path if version else f"{self.root}/load_log"
 
     def reset_report(self) -> None:
         """Start the report over: publish a new, empty load log, so readers
         get an empty typed report and the next refresh rebuilds every
         customer. Earlier reports and logs stay on disk, unreferenced."""
-        self._publish("load_log", f"{self.root}/load_log-{uuid.uuid4().hex[:10]}")
+        self.publish_many([Version("load_log", f"{self.root}/load_log-{uuid.uuid4().hex[:10]}")])
         self._log_head = (None,)
 
     def read_log(self) -> DataFrame:
@@ -265,20 +313,35 @@ class Warehouse:
         return self.read_report_version(row.report_version)
 
     def read_report_version(self, version: str) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/report/{version}", schemas.REPORT)
+        return self._read_folders(self._folders(self.report_path(version)), schemas.REPORT, version)
+
+    def report_version(self) -> Version | None:
+        """The current report: what the catalog has of the version that the log
+        names, or None for an empty log."""
+        row = self.latest_log_row()
+        if row is None:
+            return None
+        path = self.report_path(row.report_version)
+        return next((v for v in self._versions() if v.path == path), Version("customer_report", path))
+
+    def report_path(self, version: str) -> str:
+        return f"{self.root}/report/{version}"
+
+    def new_report_version(self) -> str:
+        return (f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
+                f"-{uuid.uuid4().hex[:10]}")
 
     def write_report(self, df: DataFrame, version: str | None = None,
                      cache: bool = True) -> str:
         """Check and write a report version; it is not current until logged."""
-        version = version or (f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
-                              f"-{uuid.uuid4().hex[:10]}")
+        version = version or self.new_report_version()
         out = schemas.conform(df, schemas.REPORT)
         if cache:
             out = out.persist()
         try:
             assert_valid(out, schemas.REPORT_SPEC.required, schemas.REPORT_SPEC.key,
                          "customer_report")
-            out.write.mode("errorifexists").parquet(f"{self.root}/report/{version}")
+            out.write.mode("errorifexists").parquet(self.report_path(version))
         finally:
             if cache:
                 out.unpersist()
