@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from craftmart.operators import quality
 from craftmart.operators.merge import STATE, assign_ids, max_id
-from craftmart.plans import checks, load, pipeline, staging
+from craftmart.plans import accounting, checks, load, pipeline, staging
 from craftmart.plans import incremental as inc
 from craftmart.plans import report as rep
 from craftmart.plans.tables import read_sources, read_star
@@ -362,6 +362,31 @@ def reload_same_batch(spark: SparkSession, folder: str,
     return load.load_warehouse(wh, *read_sources(spark, folder), again_ts)
 
 
+def retry_quarantined_orders(spark: SparkSession, folder: str,
+                             first_ts: dt.datetime = dt.datetime(2024, 10, 1),
+                             batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Load what was delivered before ``first_ts``, then the rest together with the
+    orders set aside; what became of each of those."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "retry-quarantined"), folder)
+    orders, customers = read_sources(spark, folder)
+    early = F.col("delivered_at") < F.lit(first_ts).cast("timestamp_ntz")
+    load.load_warehouse(wh, orders.filter(early), customers.filter(early), first_ts)
+    waiting = wh.read("quarantine").select("order_id").distinct()
+    load.retry_quarantined(wh, orders, customers, first_ts, batch_ts)
+    still = wh.read("quarantine").select("order_id", F.lit("quarantined").alias("outcome")).distinct()
+    latest = orders.join(waiting, "order_id", "left_semi").groupBy("order_id") \
+        .agg(F.max("delivered_at").alias("delivered_at"))
+    return latest.join(still, "order_id", "left") \
+        .select("order_id", "delivered_at", F.coalesce("outcome", F.lit("loaded")).alias("outcome"))
+
+
+def reconcile_load(spark: SparkSession, folder: str,
+                   batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Load all source rows and account for each order row: seven outcomes."""
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "reconcile-load"), folder)
+    return accounting.load_and_account(wh, *read_sources(spark, folder), batch_ts)
+
+
 # -- incremental report ---------------------------------------------------------------
 
 def change_delta(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK) -> DataFrame:

@@ -186,10 +186,26 @@ def member_changes(rows: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     return latest.filter(differs(spec)).select(spec.id_col, *spec.natural_key, *spec.update_cols)
 
 
-def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
-                   batch_ts: dt.datetime, latest: dt.datetime | None = None) -> DataFrame:
+def retry_quarantined(wh: Warehouse, orders: DataFrame, customers: DataFrame, since: dt.datetime,
+                      batch_ts: dt.datetime) -> DataFrame:
+    """Load the orders delivered from ``since`` on, and try those in the quarantine again.
+
+    ``orders`` is the whole extract, so that an order in the quarantine counts at its
+    latest row. Orders that can be loaded now leave the quarantine; the others stay
+    with their present reasons, also those that the extract no longer holds. A
+    retry without new rows loads nothing.
+    """
+    waiting = wh.read("quarantine").select("order_id").distinct()
+    is_new = F.col("delivered_at") >= ntz(since)
+    again = orders.filter(~is_new).join(waiting, "order_id", "left_semi").select(*orders.columns)
+    return load_warehouse(wh, orders.filter(is_new).unionByName(again), customers, batch_ts, retried=True)
+
+
+def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch_ts: dt.datetime,
+                   latest: dt.datetime | None = None, retried: bool = False) -> DataFrame:
     """Load one batch; return rows_before, inserted, updated and rows_after
-    per warehouse table.
+    per warehouse table. With ``retried``, the batch's orders that were in the
+    quarantine leave it unless they are unusable again.
 
     The batch stamp must be later than every stored stamp (``latest``, taken
     from the catalog's figures unless the caller has it), so the report's
@@ -207,12 +223,15 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame,
         seen, F.count_if(~is_usable).alias("unusable"),
         *[F.count_if(is_usable & differs(spec)).alias(spec.name) for spec in DIMENSIONS]), "staged-batch")
     found, pending = seen.get, []
-    if found["unusable"]:
+    if found["unusable"] or retried:
         path = wh.new_dir("quarantine")
         # An order whose other members are stored twice is still one order.
-        schemas.conform(staging.quarantine(batch).distinct().withColumn("load_dttm", ntz(batch_ts)),
-                        schemas.QUARANTINE).write.mode("errorifexists").parquet(path)
-        pending.append(Version("quarantine", path))
+        aside = schemas.conform(staging.quarantine(batch).distinct().withColumn("load_dttm", ntz(batch_ts)),
+                                schemas.QUARANTINE)
+        if retried:
+            aside = aside.unionByName(wh.read("quarantine").join(batch.select("order_id"), "order_id", "left_anti"))
+        aside.write.mode("errorifexists").parquet(path)
+        pending.append(Version("quarantine", path) if retried else wh.slice_of("quarantine", path))
 
     rows, counts = batch.filter(is_usable), []
     for spec in DIMENSIONS:

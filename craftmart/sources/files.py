@@ -4,11 +4,18 @@ A declared schema is an agreement with the producer: the reader takes the
 schema from the file footers, fails on a missing column or a column of
 another type, and never casts or infers. Extra columns are pruned, and the
 projection lets Catalyst read only the declared columns.
+
+Spark fills a column that one file of a table lacks with NULL. So the files of a
+table are checked one by one, by Spark tasks: see ``check_files``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from craftmart import schemas
@@ -34,8 +41,34 @@ def check_schema(df: DataFrame, declared: StructType, what: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet at ``path`` and hold it to ``declared``."""
-    return check_schema(spark.read.parquet(path), declared, path)
+    """Read Parquet at ``path`` and hold each of its files to ``declared``."""
+    df = check_schema(spark.read.parquet(path), declared, path)
+    if len(df.inputFiles()) > 1:
+        check_files(spark, path, declared)
+    return df
+
+
+def check_files(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Raise if a file at ``path`` lacks a declared column or has it in another type.
+
+    Types are compared by merging the schemas of all files. A column that a file
+    lacks reads as NULL in all its rows, so rows with a NULL are counted per file;
+    row groups without any are skipped by their statistics. Only a file in which a
+    column is NULL throughout is then opened by itself, to see whether it has the column.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except PySparkException as err:
+        raise SchemaMismatch(f"{path}: files differ in a column's type: {err}") from err
+    check_schema(merged, declared, path)
+    rows = merged.select(F.col("_metadata.file_path").alias("_file"), *declared.names)
+    is_null = [F.col(c).isNull() for c in declared.names]
+    nulls = (rows.where(reduce(lambda a, b: a | b, is_null)).groupBy("_file")
+             .agg(*[F.count_if(n).alias(c) for n, c in zip(is_null, declared.names, strict=True)]))
+    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    throughout = reduce(lambda a, b: a | b, [F.col(c) == F.col("_rows") for c in declared.names])
+    for row in nulls.join(sizes, "_file").where(throughout).select("_file").toLocalIterator():
+        check_schema(spark.read.parquet(row["_file"]), declared, row["_file"])
 
 
 def read_source_orders(spark: SparkSession, location: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from craftmart import schemas
 from craftmart.operators.quality import ConstraintViolation, assert_valid
-from craftmart.sources.files import check_schema, table_path
+from craftmart.sources.files import check_schema, read_table, table_path
 
 LOADED = StructType([f for f in schemas.LOAD_HISTORY.fields if f.name != "load_dttm"])
 
@@ -77,8 +77,8 @@ PART_IDS = 2_000_000
 PART_REPORT_ROWS = 1_000_000
 PART = "part"
 
-# Tables whose published versions add up (each load adds a slice) rather
-# than replace one another.
+# Tables to which each load adds a slice: a version is the slice and, through
+# ``base``, all slices before it. One without a base starts the table over.
 APPEND_TABLES = frozenset({"quarantine", "source_checks"})
 
 
@@ -167,8 +167,10 @@ class Warehouse:
         """Publish existing table locations (for example an initial extract)
         for every table that has no published version yet. Nothing is copied."""
         known = {v.name for v in self._versions()}
-        self.publish_many([Version(name, path) for name, path in tables.items()
-                           if name not in known])
+        new = {name: path for name, path in tables.items() if name not in known}
+        for name, path in new.items():
+            read_table(self.spark, path, schemas.WAREHOUSE_SPECS[name].schema)
+        self.publish_many([Version(name, path) for name, path in new.items()])
         return self
 
     @classmethod
@@ -193,10 +195,14 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's published rows."""
-        if name in APPEND_TABLES:
-            return list(dict.fromkeys(v.path for v in self._versions() if v.name == name))
         version = self.current(name)
-        return self._folders(version.path) if version else []
+        if name not in APPEND_TABLES:
+            return self._folders(version.path) if version else []
+        by_path, found = {v.path: v for v in self._versions() if v.path}, []
+        while version is not None:
+            found.append(version.path)
+            version = by_path.get(version.base)
+        return found
 
     def read(self, name: str) -> DataFrame:
         """The published version of a table, held to its declared schema."""
@@ -266,9 +272,14 @@ class Warehouse:
         """Check, write and publish a new version of a warehouse table."""
         spec = schemas.WAREHOUSE_SPECS[name]
         path = self.write_unpublished(name, df, spec, check_unique, cache)
-        self.publish_many([Version(name, path)])
+        self.publish_many([self.slice_of(name, path) if name in APPEND_TABLES else Version(name, path)])
         return path
 
+    def slice_of(self, name: str, path: str) -> Version:
+        """``path`` as one more slice of a table that loads add to."""
+        before = self.current(name)
+        return Version(name, path, base=before.path if before else None)
+
     def _load_history(self) -> DataFrame:
         df = _read_if_present(self.spark, self._catalog_path, CATALOG)
         if df is None:

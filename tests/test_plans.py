@@ -52,7 +52,9 @@ def test_no_python_or_cartesian(plans, name):
 def test_filters_reach_the_scans(spark, sf0001):
     star = read_star(spark, sf0001)
     plan = _plan(inc.change_delta(*star.parts(), MARK))
-    assert "GreaterThan(load_dttm" in plan
+    scans = [line for line in plan.splitlines() if "Scan parquet" in line]
+    assert any("order_created_date" in s and "GreaterThan(load_dttm" in s for s in scans)
+    assert any("product_type" not in s and "product_id" in s and "GreaterThan(load_dttm" in s for s in scans)
 
 
 def test_same_report_without_broadcasts(spark, sf0001):
