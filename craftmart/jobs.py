@@ -387,6 +387,23 @@ def reconcile_load(spark: SparkSession, folder: str,
     return accounting.load_and_account(wh, *read_sources(spark, folder), batch_ts)
 
 
+def remove_old_versions(spark: SparkSession, folder: str,
+                        batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Store the given tables, load and refresh, then delete everything the
+    current tables don't use: rows, deleted files and files left unused per table."""
+    wh = Warehouse(spark, new_work_dir(spark, "remove-old-versions"))
+    star = read_star(spark, folder)
+    names = {"d_craftsman": star.craftsmen, "d_product": star.products,
+             "d_customer": star.customers, "f_order": star.fact}
+    for name, table in names.items():
+        wh.write(name, table)
+    pipeline.load_and_refresh(wh, *read_sources(spark, folder), batch_ts)
+    deleted = wh.remove_unused()
+    rows = [(name, (wh.read_report() if name == "customer_report" else wh.read(name)).count(),
+             deleted.get(name, 0), len(wh.unused_files(name))) for name in [*names, "customer_report"]]
+    return spark.createDataFrame(rows, "table_name string, row_count long, deleted_files long, unused_files long")
+
+
 # -- incremental report ---------------------------------------------------------------
 
 def change_delta(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK) -> DataFrame:

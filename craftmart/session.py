@@ -77,6 +77,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/craftmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders of the intermediate tables that this process has written, oldest first.
+work_tables: list[str] = []
+
+
 def materialize(df, purpose: str, partition_by: str | None = None):
     """Write ``df`` once to a fresh folder under the shared root and read it
     back: the lineage is cut (a lost executor re-reads the files instead of
@@ -86,6 +90,7 @@ def materialize(df, purpose: str, partition_by: str | None = None):
     that column, so later filters on it read only matching partitions."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    work_tables.append(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -81,6 +81,30 @@ def read_source_customers(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.SOURCE_CUSTOMERS)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files anywhere below ``folder``; none if there is no such folder."""
+    if not _file_system(spark, folder)[0].exists(_file_system(spark, folder)[1]):
+        return []
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return [r.path for r in files.select("path").toLocalIterator()]
+
+
+def remove_folder(spark: SparkSession, folder: str) -> int:
+    """Delete a folder and return how many files it held. Only for folders that the
+    running process has made."""
+    fs, path = _file_system(spark, folder)
+    if not fs.exists(path):
+        return 0
+    count = fs.getContentSummary(path).getFileCount()
+    fs.delete(path, True)
+    return count
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table folder keeps table ``name`` (one Parquet file or directory)."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,7 +33,8 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from craftmart import schemas
 from craftmart.operators.quality import ConstraintViolation, assert_valid
-from craftmart.sources.files import check_schema, read_table, table_path
+from craftmart.session import work_tables
+from craftmart.sources.files import check_schema, data_files, read_table, remove_folder, table_path
 
 LOADED = StructType([f for f in schemas.LOAD_HISTORY.fields if f.name != "load_dttm"])
 
@@ -104,6 +106,9 @@ class Warehouse:
         # The newest load-log row, read once; this object's own appends keep
         # it current (a single writer is assumed).
         self._log_head: tuple | None = None
+        # What this object has written, (table, folder), and where its work tables begin.
+        self._made: list[tuple[str, str]] = []
+        self._first_work_table = len(work_tables)
 
     # -- catalog -----------------------------------------------------------
     def _versions(self) -> list[Version]:
@@ -244,7 +249,8 @@ class Warehouse:
 
     def new_dir(self, name: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{name}/v{stamp}-{uuid.uuid4().hex[:10]}"
+        self._made.append((name, f"{self.root}/{name}/v{stamp}-{uuid.uuid4().hex[:10]}"))
+        return self._made[-1][1]
 
     def write_unpublished(self, name: str, df: DataFrame, spec: schemas.TableSpec,
                           check_unique: bool = True, cache: bool = True) -> str:
@@ -339,8 +345,50 @@ class Warehouse:
         return f"{self.root}/report/{version}"
 
     def new_report_version(self) -> str:
-        return (f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
+        name = (f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
                 f"-{uuid.uuid4().hex[:10]}")
+        self._made.append(("customer_report", self.report_path(name)))
+        return name
+
+    # -- clean-up ------------------------------------------------------------
+    def used_folders(self, name: str) -> list[str]:
+        """The folders that readers of a table, or of the report, need."""
+        if name != "customer_report":
+            return self.folders(name)
+        version = self.report_version()
+        return self._folders(version.path) if version else []
+
+    def remove_unused(self) -> dict[str, int]:
+        """Delete what no current table uses, and return the files deleted per table.
+
+        That is replaced versions, replaced parts of versions still in use, versions
+        that were never published, and work tables (under ``work``). Only folders
+        that this object has written are touched; tables it was given, the
+        catalog and the load log stay. It never runs by itself: a DataFrame that was
+        read before may still need an old version.
+        """
+        deleted, kept = Counter(), []
+        for name, folder in self._made:
+            used = [f for f in self.used_folders(name) if f == folder or f.startswith(f"{folder}/")]
+            if not used:
+                deleted[name] += remove_folder(self.spark, folder)
+                continue
+            kept.append((name, folder))
+            version = next(v for v in self._versions() if v.path == folder)
+            for part in version.parts or []:
+                if f"{folder}/{PART}={part}" not in used:
+                    deleted[name] += remove_folder(self.spark, f"{folder}/{PART}={part}")
+        self._made = kept
+        for folder in work_tables[self._first_work_table:]:
+            deleted["work"] += remove_folder(self.spark, folder)
+        del work_tables[self._first_work_table:]
+        return dict(deleted)
+
+    def unused_files(self, name: str) -> list[str]:
+        """Data files stored for a table that its current version doesn't use."""
+        folder = f"{self.root}/{'report' if name == 'customer_report' else name}"
+        used = tuple(f"{f.split(':', 1)[-1].rstrip('/')}/" for f in self.used_folders(name))
+        return [f for f in data_files(self.spark, folder) if not any(u in f for u in used)]
 
     def write_report(self, df: DataFrame, version: str | None = None,
                      cache: bool = True) -> str:
