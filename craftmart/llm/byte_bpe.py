@@ -46,23 +46,23 @@ SLICE_BYTES = 1 << 20
 MERGED_BYTES = 1 << 17
 
 # A token's ``place`` packs its piece and its position there, so that one plain
-# order serves all pieces; ``next`` packs the next token and its place. ``pair``
+# order serves all pieces; ``next`` packs the next token, of 24 bits, and its place. ``pair``
 # packs the rank, the position and the next token's position, in this order, so
 # that its minimum is the leftmost pair of the lowest rank. A piece that merges
 # no more is put out once more as ``done``.
 _MERGE_ONE = """
 WITH RECURSIVE state AS (
-  SELECT place, token, lead((place << 16) | token) OVER (ORDER BY place) AS next, false AS done
+  SELECT place, token, lead((place << 24) | token) OVER (ORDER BY place) AS next, false AS done
   FROM (SELECT (piece::BIGINT << 8) | pos AS place, token::BIGINT AS token FROM start)
   UNION ALL
-  SELECT place, token, lead((place << 16) | token) OVER (ORDER BY place), done
+  SELECT place, token, lead((place << 24) | token) OVER (ORDER BY place), done
   FROM (
     SELECT s.place, CASE WHEN (s.place & 255) = ((best.pair >> 8) & 255) THEN best.pair >> 16 ELSE s.token END AS token,
            best.pair IS NULL AS done
     FROM state s LEFT JOIN (
-      SELECT s.place >> 8 AS piece, min((m.rank << 16) | ((s.place & 255) << 8) | ((s.next >> 16) & 255)) AS pair
-      FROM state s JOIN merges m ON ((s.token << 16) | (s.next & 65535)) = m.both
-      WHERE (s.next >> 24) = (s.place >> 8) AND NOT s.done
+      SELECT s.place >> 8 AS piece, min((m.rank << 16) | ((s.place & 255) << 8) | ((s.next >> 24) & 255)) AS pair
+      FROM state s JOIN merges m ON ((s.token << 24) | (s.next & 16777215)) = m.both
+      WHERE (s.next >> 32) = (s.place >> 8) AND NOT s.done
       GROUP BY s.place >> 8) best ON (s.place >> 8) = best.piece
     WHERE NOT s.done AND (best.pair IS NULL OR (s.place & 255) <> (best.pair & 255))))
 SELECT place >> 8 AS piece, token FROM state WHERE done ORDER BY place
@@ -106,13 +106,15 @@ class Codec:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        if max(self.ranks.values()) >= 1 << 24:
+            raise ValueError("ranks of 2**24 or more are not supported")
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         first, second, rank = np.array(merges, np.int64).reshape(-1, 3).T
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         # Without a spill folder nothing is left behind on an executor's disk.
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._table("merges", first=first, second=second, both=(first << 16) | second, rank=rank)
+        self._table("merges", first=first, second=second, both=(first << 24) | second, rank=rank)
         self._table("vocabulary", token=np.array(list(self.ranks.values()), np.int32),
                     characters=pa.array([t.decode("latin-1") for t in self.ranks]))
         self._forget()
