@@ -21,7 +21,7 @@ from craftmart.functions import ntz
 from craftmart.operators.dedup import pick_per_key
 from craftmart.operators.merge import apply_delta, merge_delta, number_rows, upsert
 from craftmart.plans import staging
-from craftmart.session import materialize
+from craftmart.session import materialize, small_table
 from craftmart.sources.warehouse import Version, Warehouse
 
 
@@ -262,5 +262,6 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch
     # Quarantine, dimensions, fact and the record of this load become current
     # together, after all are written.
     wh.publish_many([*pending, Version("load_history", None, max_stamp=batch_ts,
-                                       loaded=[(name, new, changed) for name, _, new, changed, _ in counts])])
-    return wh.spark.createDataFrame(counts, schemas.LOAD_COUNTS)
+                                       loaded=[{"table_name": name, "inserted": new, "updated": changed}
+                                               for name, _, new, changed, _ in counts])])
+    return small_table(wh.spark, counts, schemas.LOAD_COUNTS)

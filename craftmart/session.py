@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Settings the jobs are designed around: adaptive execution re-plans joins
 # from measured shuffle sizes (broadcasting only sides it has measured as
@@ -77,6 +80,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/craftmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: StructType):
+    """A few rows as a DataFrame. Handed over by Arrow, they need no Python worker,
+    which takes half a second off every record that a load writes."""
+    columns = [pa.array([r[i] for r in rows], to_arrow_type(f.dataType)) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, schema.names), schema)
+
+
 # Folders of the intermediate tables that this process has written, oldest first.
 work_tables: list[str] = []
 

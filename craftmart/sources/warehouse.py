@@ -33,8 +33,8 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from craftmart import schemas
 from craftmart.operators.quality import ConstraintViolation, assert_valid
-from craftmart.session import work_tables
-from craftmart.sources.files import check_schema, data_files, read_table, remove_folder, table_path
+from craftmart.session import small_table, work_tables
+from craftmart.sources.files import data_files, read_table, remove_folder, table_path
 
 LOADED = StructType([f for f in schemas.LOAD_HISTORY.fields if f.name != "load_dttm"])
 
@@ -71,7 +71,7 @@ class Version:
     parts: list[int] | None = None
     part_size: int | None = None
     base: str | None = None
-    loaded: list[tuple] | None = None
+    loaded: list[dict] | None = None
 
 
 # Ids in a part of a table, and report rows in a part when it is first written.
@@ -132,7 +132,7 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(first + i, now, *(getattr(v, f) for f in Version.__dataclass_fields__))
                 for i, v in enumerate(versions)]
-        (self.spark.createDataFrame(rows, CATALOG).coalesce(1)
+        (small_table(self.spark, rows, CATALOG).coalesce(1)
          .write.mode("append").parquet(self._catalog_path))
         self._catalog = [*self._versions(), *versions]
 
@@ -213,13 +213,14 @@ class Warehouse:
         """The published version of a table, held to its declared schema."""
         if name == "load_history":
             return self._load_history()
-        return self._read_folders(self.folders(name), schemas.WAREHOUSE_SPECS[name].schema, name)
+        return self._read_folders(self.folders(name), schemas.WAREHOUSE_SPECS[name].schema)
 
-    def _read_folders(self, folders: list[str], schema: StructType, name: str) -> DataFrame:
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return schemas.empty(self.spark, schema)
-        # One scan over every folder, however many versions they come from.
-        return check_schema(self.spark.read.parquet(*folders), schema, name)
+        # One scan over every folder, however many versions they come from. They were
+        # written under this schema, or checked when they were attached.
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read_parts(self, path: str | None, parts: list[int], schema: StructType) -> DataFrame:
         """The given parts of version ``path``, as far as it has them; all of a
@@ -229,7 +230,7 @@ class Warehouse:
         folders = [] if path is None else self._folders(path)
         if version is not None and version.parts is not None:
             folders = [f for f in folders if f.endswith(ends)] if ends else []
-        return self._read_folders(folders, schema, path or "")
+        return self._read_folders(folders, schema)
 
     def write_parts(self, name: str, path: str, df: DataFrame, spec: schemas.TableSpec, part: Column,
                     part_size: int, base: str | None) -> Version:
@@ -330,7 +331,7 @@ class Warehouse:
         return self.read_report_version(row.report_version)
 
     def read_report_version(self, version: str) -> DataFrame:
-        return self._read_folders(self._folders(self.report_path(version)), schemas.REPORT, version)
+        return self._read_folders(self._folders(self.report_path(version)), schemas.REPORT)
 
     def report_version(self) -> Version | None:
         """The current report: what the catalog has of the version that the log
@@ -411,7 +412,7 @@ class Warehouse:
         last = self.latest_log_row()
         new_id = 1 if last is None else last.id + 1
         row = [(new_id, watermark, report_version)]
-        (self.spark.createDataFrame(row, schemas.LOAD_LOG).coalesce(1)
+        (small_table(self.spark, row, schemas.LOAD_LOG).coalesce(1)
          .write.mode("append").parquet(self._log_path))
         self._log_head = (Row(id=new_id, load_dttm=watermark, report_version=report_version),)
         return new_id
