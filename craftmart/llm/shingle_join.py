@@ -7,6 +7,11 @@ n-grams than a bound given by their sizes; with one block more than that, they
 must agree on a whole block. So only pairs that meet in an equal block are
 multiplied out, which is exact and leaves common n-grams harmless: a block
 holds several n-grams, and all of them have to agree.
+
+Before that, every pair has to pass a bound on its overlap. Each document keeps,
+for each of many buckets of n-grams, whether it has an odd number of them there.
+Where two documents differ in this, at least one n-gram is in only one of them; so
+with more such buckets than their sizes allow, a pair can't be linked.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from craftmart.llm.components import connected_components
@@ -28,6 +33,11 @@ from craftmart.session import materialize
 # with another hash, since an empty block proves nothing. Above, two documents
 # would have to differ in every single other block, whose chance is under e**-60.
 DEALT_AGAIN = 64
+# Buckets for each n-gram in which linked documents may differ.
+BUCKETS = 8
+# Documents left over in shared blocks are sent to every task up to this many bytes,
+# so that a crowded block is dealt out evenly; more are joined by a shuffle.
+SENT_BYTES = 32 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,16 +89,24 @@ def size_class(size: int, least: Fraction) -> tuple[int, int, int]:
     return number, before, top
 
 
+def class_pairs(size: int, least: Fraction) -> Iterator[tuple[int, int]]:
+    """The pairs of neighbouring size classes that a document belongs to, as the
+    number of the smaller class and the n-grams in which two linked documents of
+    the pair differ at most: first its own class with the next one, then, but for
+    the smallest class, the one before with its own."""
+    number, before, top = size_class(size, least)
+    # |A| + |B| - 2 |A and B| is at most this when |A and B| >= least * |A or B|.
+    differ = lambda sizes: int(sizes * (1 - least) / (1 + least))
+    yield number, differ(top + max(top + 1, int(top / least)))
+    if number:
+        yield number - 1, differ(before + top)
+
+
 def block_keys(grams: np.ndarray, least: Fraction) -> np.ndarray:
-    """Hashes of the document's blocks, for its own size class together with
-    the next one, and for the class before together with its own."""
+    """Hashes of the document's blocks, for both of its pairs of size classes."""
     keys = []
-    number, before, top = size_class(len(grams), least)
-    for pair, sizes in ((number, top + max(top + 1, int(top / least))), (number - 1, before + top)):
-        if pair < 0:
-            continue
-        # |A| + |B| - 2 |A and B| is at most this when |A and B| >= least * |A or B|.
-        blocks = int(sizes * (1 - least) / (1 + least)) + 1
+    for pair, differ in class_pairs(len(grams), least):
+        blocks = differ + 1
         for deal in range(64):
             salt = np.uint64(int(_PLACES[deal]) * (2 * pair + 1) % 2**64)
             block = (mix(grams ^ salt) % np.uint64(blocks)).astype(np.int64)
@@ -101,19 +119,36 @@ def block_keys(grams: np.ndarray, least: Fraction) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def odd_buckets(grams: np.ndarray, least: Fraction) -> list[np.ndarray]:
+    """One bit per bucket, packed into longs, for each pair of size classes."""
+    out = []
+    for _, differ in class_pairs(len(grams), least):
+        buckets = 64 * (1 + BUCKETS * differ // 64)
+        counts = np.bincount((grams % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+        out.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
+    return out
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in text_chunks(batches, "text"):
         yield batch, shingle_sets([(t or "").encode(errors="replace") for t in batch["text"].to_pylist()], width)
 
 
-def _summaries(width: int):
+_SUMMARY = "doc_id long, n_shingles long, set_id binary, size_class int, upper array<long>, lower array<long>"
+
+
+def _summaries(width: int, least: Fraction):
+    """Size and digest of each document's set, and its buckets together with the
+    next larger (``upper``) and the next smaller size class (``lower``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, width):
-            digests = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-                       for s in sets]
+            bits = [odd_buckets(s, least) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                 pa.array([size_class(len(s), least)[0] for s in sets], pa.int32()),
+                 *[pa.array([b[i] if len(b) > i else None for b in bits], pa.list_(pa.int64())) for i in (0, 1)]],
+                ["doc_id", "n_shingles", "set_id", "size_class", "upper", "lower"])
 
     return run
 
@@ -148,10 +183,22 @@ def _linked(width: int, least: Fraction):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """The pairs whose count of shared n-grams reaches the bound."""
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(width, least), "a long, b long")
+def _may_be_linked(x: str, y: str, least: Fraction) -> Column:
+    """Whether the buckets in which two documents differ are no more than their
+    sizes allow. Linked documents always pass."""
+    of = lambda side, name: F.col(f"{side}.{name}")
+    bits = lambda side, other: F.when(of(side, "size_class") <= of(other, "size_class"), of(side, "upper")) \
+        .otherwise(of(side, "lower"))
+    differ = F.aggregate(F.zip_with(bits(x, y), bits(y, x), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                         F.lit(0), lambda total, n: total + n)
+    up, down = least.numerator, least.denominator
+    sizes = of(x, "n_shingles"), of(y, "n_shingles")
+    return ((F.least(*sizes) * down >= F.greatest(*sizes) * up)
+            & (differ * (down + up) <= (sizes[0] + sizes[1]) * (down - up)))
+
+
+def _pairs(x: str, y: str) -> list[Column]:
+    return [F.greatest(x, y).alias("a"), F.least(x, y).alias("b")]
 
 
 def similar_documents(docs: DataFrame, width: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -164,47 +211,58 @@ def similar_documents(docs: DataFrame, width: int = 5, least: Fraction = Fractio
     Repeated rows give one row each; rows without a ``doc_id`` are left out.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summary = materialize(texts.mapInArrow(_summaries(width), "doc_id long, n_shingles long, set_id long"), "shingles")
+    summary = materialize(texts.mapInArrow(_summaries(width, least), _SUMMARY), "shingles")
     # Documents with equal sets are one node, named by its smallest document.
-    nodes = summary.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    by_doc = (summary.where("n_shingles > 0").select("doc_id", "set_id").join(nodes, "set_id")
-              .select("doc_id", "node").groupBy("doc_id").agg(F.min("node").alias("node")))
+    full = summary.where("n_shingles > 0")
+    nodes = full.groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    by_doc = materialize(full.select("doc_id", "set_id").join(nodes, "set_id")
+                         .groupBy("doc_id").agg(F.min("node").alias("node")), "nodes")
 
-    # Documents that meet in a block; a window streams each key's documents in
+    # Nodes that meet in a block; a window streams each key's documents in
     # order, so that nothing is gathered for a frequent key.
     order = Window.partitionBy("key").orderBy("doc_id")
-    met = (texts.mapInArrow(_keys(width, least), "key long, doc_id long")
-           .withColumn("before", F.lag("doc_id").over(order))
-           .withColumn("after", F.lead("doc_id").over(order))
-           .withColumn("first", F.first("doc_id").over(order))
-           .where((F.col("before") != F.col("doc_id")) | (F.col("after") != F.col("doc_id"))
-                  | (F.col("first") != F.col("doc_id")))
-           .select("key", "doc_id", "first"))
-    met = materialize(met, "shared-blocks")
-    named = materialize(met.select("doc_id").unionAll(met.select("first")).distinct().join(by_doc, "doc_id"), "nodes")
-    met_texts = materialize(texts.join(named.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                            .dropDuplicates(["doc_id"]), "candidates")
-
-    # First every document is compared with the first one it meets in each of
-    # its blocks, which joins up most groups.
-    name = lambda column: named.select(F.col("doc_id").alias(column), F.col("node").alias(f"{column}_node"))
-    pairs = lambda rows: (rows.select(F.greatest("x_node", "y_node").alias("a"), F.least("x_node", "y_node").alias("b"))
-                          .where("a <> b").distinct())
-    firsts = (met.where("first <> doc_id").select(F.col("doc_id").alias("x"), F.col("first").alias("y")).distinct()
-              .join(name("x"), "x").join(name("y"), "y"))
-    first_pairs = materialize(pairs(firsts), "first-pairs")
-    links = materialize(_verified(first_pairs, met_texts, width, least), "verified")
-    joined = connected_components(links)
-
-    # Pairs that met but are still apart are compared too, so no link is lost.
-    groups = (met.join(named, "doc_id").select("key", "node").distinct()
-              .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    apart = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = materialize(groups.join(apart.select("key"), "key", "left_semi"), "apart")
-    side = lambda c: left.select("key", F.col("node").alias(f"{c}_node"), F.col("component").alias(f"{c}_component"))
-    rest = side("x").join(side("y"), "key").where("x_component < y_component")
-    rest = pairs(rest).join(first_pairs, ["a", "b"], "left_anti")
-    components = connected_components(links.unionAll(_verified(rest, met_texts, width, least)))
+    shared = (texts.mapInArrow(_keys(width, least), "key long, doc_id long")
+              .withColumn("before", F.lag("doc_id").over(order))
+              .withColumn("after", F.lead("doc_id").over(order))
+              .where("before is not null or after is not null").select("key", "doc_id"))
+    shared = materialize(shared.join(by_doc, "doc_id").select("key", "node").distinct(), "shared-blocks")
+    crowded = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = materialize(shared.join(crowded, "key"), "met")
+    crowd = met.groupBy("node").agg(F.sum("n").alias("meets"))
+    sizes = materialize(summary.drop("set_id").withColumnRenamed("doc_id", "node")
+                        .join(crowd.select("node"), "node", "left_semi").dropDuplicates(["node"]), "buckets")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs whose count of shared n-grams reaches the bound."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        paired = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+        side = lambda name: paired.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+        return materialize(pairs.join(side("a"), "a").join(side("b"), "b")
+                           .mapInArrow(_linked(width, least), "a long, b long"), "links")
+
+    # First every node is compared with the one in each of its blocks that meets
+    # most others, which joins up most groups.
+    hubs = materialize(met.join(crowd, "node").groupBy("key")
+                       .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("hub")), "hubs")
+    with_hub = met.join(hubs, "key").where("node <> hub").select("key", "node", "hub")
+    first = with_hub.select(*_pairs("node", "hub")).distinct()
+    first = (first.join(sizes.alias("x"), F.col("a") == F.col("x.node")).join(sizes.alias("y"), F.col("b") == F.col("y.node"))
+             .where(_may_be_linked("x", "y", least)).select("a", "b"))
+    found = links(materialize(first, "first-pairs"))
+    joined = materialize(connected_components(found), "groups")
+
+    # Nodes of a block that are still apart are compared too, so no link is lost.
+    apart = (with_hub.select("key", "node").join(joined, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    several = (apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key"))
+    apart = materialize(apart.join(several, "key", "left_semi").join(sizes, "node"), "apart")
+    n_bytes = apart.agg(F.sum(64 + 8 * (F.size("upper") + F.coalesce(F.size("lower"), F.lit(0))))).first()[0] or 0
+    rest = apart.alias("x").join(
+        (F.broadcast(apart) if n_bytes <= SENT_BYTES else apart).alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _may_be_linked("x", "y", least))
+    rest = materialize(rest.select(*_pairs("x.node", "y.node")).distinct(), "late-pairs")
+    components = joined if rest.isEmpty() else connected_components(found.unionAll(links(rest)))
 
     return (summary.select("doc_id", "n_shingles").join(by_doc, "doc_id", "left")
             .join(components, "node", "left")

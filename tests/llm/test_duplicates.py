@@ -52,6 +52,35 @@ def test_linked_sets_share_a_block():
         assert set(shingle_join.block_keys(grams, least)) & set(shingle_join.block_keys(np.sort(smaller), least))
 
 
+def test_linked_sets_pass_the_bound_on_buckets():
+    """Sets at the very bound may differ in no more buckets than their sizes allow."""
+    import numpy as np
+    rng, least = np.random.default_rng(4), Fraction(4, 5)
+    for size in [*range(1, 61), 200, 1000]:
+        grams = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        smaller = np.sort(grams[rng.permutation(size)[:-(-4 * size // 5)]])
+        classes = [shingle_join.size_class(len(s), least)[0] for s in (grams, smaller)]
+        large, small = (shingle_join.odd_buckets(s, least) for s in (grams, smaller))
+        x, y = large[classes[0] - classes[1]], small[0]
+        assert len(x) == len(y)
+        assert np.bitwise_count((x ^ y).view(np.uint64)).sum() * 9 <= size + len(smaller)
+
+
+def test_groups_larger_than_their_links(spark):
+    """Thirty texts share half of their words with each other; five chains of ten
+    texts move away from one of them step by step."""
+    base = [f"base{k}" for k in range(40)]
+    texts = [" ".join(base + [f"own{i}x{k}" for k in range(40)]) for i in range(30)]
+    for i in range(5):
+        words = texts[i].split()
+        for step in range(10):
+            words = words[4:] + [f"step{i}x{step}x{k}" for k in range(4)]
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert got == {i: i if i < 30 else (i - 30) // 10 for i in range(80)}
+
+
 def test_lines_on_many_sites(docs, rows, none):
     sites = defaultdict(set)
     for _, text, _, source, *_ in rows:
@@ -110,3 +139,17 @@ def test_short_repeated_lines_go_from_stored_documents(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.text for r in queries.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
     assert got == {0: texts[0], 1: "two\n\n\n没有空格的一行", 2: "three\n"}
+
+
+def test_passages_repeated_within_lines(spark):
+    """One passage of 60 words stands in the middle of lines that differ otherwise."""
+    passage = " ".join(f"Shared{k}" for k in range(60))
+    own = lambda i, side: " ".join(f"own{i}{side}{k}" for k in range(30))
+    texts = [f"{own(i, 'a')} {passage} {own(i, 'b')}\nlast line {i}" for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, "again " * 500), (21, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_units.remove_repeated_units(docs, runs=True).collect()}
+    assert got[0].text == texts[0] and got[20].text == "again " * 500 and got[21].text is None
+    for i in range(1, 20):
+        assert all(word in got[i].text.split() for word in f"{own(i, 'a')} {own(i, 'b')}".split())
+        assert sum(word.startswith("Shared") for word in got[i].text.split()) <= 40
+        assert len(got[i].text) + got[i].n_removed == len(texts[i])
