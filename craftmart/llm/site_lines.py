@@ -6,10 +6,10 @@ to the reducers, so a line repeated a million times costs one small sketch
 per task. Only lines whose estimate lies near the threshold are counted
 exactly.
 
-An article that many sites copy spreads as widely as a menu does, but always
-within the same text. So the documents that hold spread lines are grouped with
-their near copies, and a line also has to occur in as many groups as sites.
-Lines that reach the threshold in both counts leave every document.
+An article that many sites copy spreads as widely as a menu does. But a copy
+consists of spread lines almost entirely, while a menu stands beside a text of the
+page's own. So a line also has to occur in as many different texts that are
+not copies. Lines that reach the threshold in both counts leave every document.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from craftmart.llm.shingle_join import similar_documents
 from craftmart.session import materialize
 
 # Sketches of 2**10 registers have a standard error of about 3.3 percent;
 # estimates within NEAR of the threshold (over four errors) are recounted.
 SKETCH_BITS = 10
 NEAR = 0.15
+# A text is a copy if spread lines make up this share of it or more.
+COPIED = 0.8
 
 
 def line_hash(line: Column) -> Column:
@@ -58,16 +59,13 @@ def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     return wide.unionAll(exact)
 
 
-def _in_many_texts(keyed: DataFrame, places: DataFrame, least: int) -> DataFrame:
-    """Hashes of the lines in ``places`` that occur in ``least`` texts or more
-    of which none is a near copy of another."""
-    text_id = F.xxhash64("__text_key").alias("doc_id")
-    held = places.select(text_id, "line_hash").distinct()
-    texts = materialize(keyed.where(F.col("source").isNotNull()).select(text_id, "text")
-                        .join(held.select("doc_id").distinct(), "doc_id", "left_semi"), "texts-with-spread-lines")
-    groups = similar_documents(texts).select("doc_id", "component_id").distinct()
-    return (held.join(groups, "doc_id")
-            .groupBy("line_hash", "component_id").agg(F.lit(1).alias("one"))
+def _in_many_texts(places: DataFrame, least: int) -> DataFrame:
+    """Hashes of the lines in ``places`` that occur in ``least`` different texts
+    or more that are not copies."""
+    own = (places.where("__sited").groupBy("__text_key").agg(F.sum("__length").alias("spread"), F.first("__size").alias("size"))
+           .where(F.col("spread") < COPIED * F.col("size")).select("__text_key"))
+    return (places.join(own, "__text_key", "left_semi")
+            .groupBy("line_hash", "__text_key").agg(F.lit(1).alias("one"))
             .groupBy("line_hash").agg(F.count("one").alias("texts"))
             .where(F.col("texts") >= least).select("line_hash"))
 
@@ -93,21 +91,24 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10,
     ``count_column`` adds the number of lines removed. Documents without a
     site (``source`` NULL) don't count towards a line's spread but are cleaned
     too; NULL and empty texts stay as they are; blank lines always stay.
-    Copies and near copies of a document (four fifths of their runs of five
-    words shared) count as one, on however many sites they are, so copies alone
-    never make boilerplate.
+    Texts of which spread lines make up four fifths or more are copies of each
+    other and don't count, on however many sites they are, so copies alone never make
+    boilerplate.
     """
     names = docs.columns
     found = spread_lines(docs, min_sites)
     # Equal texts lose the same lines, so the places to cut are worked out and
     # joined back per distinct text; no unique document id is needed.
     keyed = docs.withColumn("__text_key", F.md5("text"))
-    spread = (keyed.select("__text_key", F.posexplode(F.split("text", "\n")).alias("__at", "__line"))
+    spread = (keyed.select("__text_key", F.length("text").alias("__size"), F.col("source").isNotNull().alias("__sited"),
+                           F.posexplode(F.split("text", "\n")).alias("__at", "__line"))
               .where(F.trim("__line") != "")
-              .select("__text_key", "__at", line_hash(F.col("__line")).alias("line_hash"))
-              .join(found, "line_hash", "left_semi"))
+              .select("__text_key", "__size", "__sited", "__at", F.length("__line").alias("__length"),
+                      line_hash(F.col("__line")).alias("line_hash"))
+              .join(found, "line_hash", "left_semi")
+              .groupBy("__text_key", "__size", "__at", "__length", "line_hash").agg(F.max("__sited").alias("__sited")))
     spread = materialize(spread, "spread-lines")
-    places = (spread.join(_in_many_texts(keyed, spread, min_sites), "line_hash", "left_semi")
+    places = (spread.join(_in_many_texts(spread, min_sites), "line_hash", "left_semi")
               .groupBy("__text_key").agg(F.collect_set("__at").alias("__drop")))
     joined = keyed.join(places, "__text_key", "left")
     cleaned = joined.withColumn("__clean", _without_lines("text", "__drop"))
