@@ -46,8 +46,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without lines, however short, that occurred before."""
-    return repeated_units.remove_repeated_units(read_documents(spark, folder), min_words=1)
+    """Every document's text without lines, however short, and passages within
+    lines that occurred before."""
+    return repeated_units.remove_repeated_units(read_documents(spark, folder), min_words=1, runs=True)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
