@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from craftmart.operators import quality
 from craftmart.operators.merge import STATE, assign_ids, max_id
-from craftmart.plans import accounting, checks, load, pipeline, staging
+from craftmart.plans import accounting, audit, checks, load, pipeline, staging
 from craftmart.plans import incremental as inc
 from craftmart.plans import report as rep
 from craftmart.plans.tables import read_sources, read_star
@@ -387,6 +387,24 @@ def reconcile_load(spark: SparkSession, folder: str,
     return accounting.load_and_account(wh, *read_sources(spark, folder), batch_ts)
 
 
+def split_members(spark: SparkSession, folder: str,
+                  batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """People whom the load stored several times because their name or email is
+    spelled in several ways, with the orders each spelling holds."""
+    wh, _ = _loaded(spark, folder, "split-members", batch_ts)
+    return audit.split_members(wh.read("f_order"), wh.read("d_craftsman"), wh.read("d_customer"))
+
+
+def report_restatements(spark: SparkSession, folder: str,
+                        batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Figures of already reported customer months that the load changes."""
+    report = lambda fact, products, craftsmen, customers: rep.report_rows(
+        rep.core_lines(fact, products, craftsmen), customers)
+    wh, _ = _loaded(spark, folder, "report-restatements", batch_ts)
+    after = [wh.read(name) for name in ("f_order", "d_product", "d_craftsman", "d_customer")]
+    return audit.restatements(report(*read_star(spark, folder).parts()), report(*after))
+
+
 def remove_old_versions(spark: SparkSession, folder: str,
                         batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
     """Store the given tables, load and refresh, then delete everything the
