@@ -47,7 +47,7 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
-                   check_ties: bool = True) -> DataFrame:
+                   check_ties: bool = True, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per key: its row with the greatest ``order_col``.
 
     Exact repeats of the winning row collapse. If two differing rows share
@@ -55,9 +55,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     the same aggregation: among rows at the top value, the greatest and the
     least row fingerprint must agree (a 64-bit hash, so a conflict can only
     go unnoticed on a hash collision; the pick itself stays deterministic).
+
+    With ``keep``, only the keys and these columns are returned, and moved over
+    the network; all columns of ``df`` still count as a difference.
     """
-    others = [c for c in df.columns if c not in keys]
-    fp = row_fingerprint(others)
+    fp = row_fingerprint([c for c in df.columns if c not in keys])
+    columns = df.columns if keep is None else [*keys, *keep]
+    others = [c for c in columns if c not in keys]
     hi = F.struct(F.col(order_col).alias("_t"), fp.alias("_h"),
                   _row_struct(df, others).alias("_row"))
     lo = F.struct(F.col(order_col).alias("_t"), F.bitwise_not(fp).alias("_h"))
@@ -70,4 +74,4 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                 F.to_json(F.struct(*[F.col(k) for k in keys]))))))
     return picked.select(*[F.col(k) for k in keys],
                          *[F.col(f"_hi._row.{c}").alias(c) for c in others]
-                         ).select(*df.columns)
+                         ).select(*columns)

@@ -1,9 +1,9 @@
 """Loading one source batch into the star schema.
 
-Order of work: stage the batch (latest versions, customer join, quarantine)
-and look each row's craftsman, product and customer up in the dimensions, in one
-pass that also counts what they lack; merge the dimensions that have something
-to merge; then merge the order fact. A merge writes only the parts of a table that
+Order of work: look the batch's craftsmen, products and customers up in the
+dimensions; stage its orders (latest versions, customer join, quarantine) with
+references to them; merge the dimensions that have something to merge; then
+merge the order fact. A merge writes only the parts of a table that
 hold changed rows, to a new directory. Everything is published together at the
 end, so a failed stage leaves the earlier published tables in force.
 """
@@ -153,37 +153,42 @@ def merge_table(wh: Warehouse, name: str, source: DataFrame, batch_ts: dt.dateti
 DIMENSIONS = (schemas.CRAFTSMAN_SPEC, schemas.PRODUCT_SPEC, schemas.CUSTOMER_SPEC)
 
 
-def _stored(col: str) -> str:
-    return f"_stored_{col}"
+def ref_col(spec: schemas.TableSpec) -> str:
+    return f"{spec.name}_ref"
 
 
-def look_up_members(staged: DataFrame, wh: Warehouse) -> DataFrame:
-    """Staged rows with the warehouse ids of their craftsman, product and customer
-    in place of the source's, NULL for new ones, and the values stored for them.
-    A member that is stored twice gives a row for each."""
-    rows = staged.drop(*[spec.id_col for spec in DIMENSIONS])
-    for spec in DIMENSIONS:
-        rows = rows.join(wh.read(spec.name).select(
-            spec.id_col, *spec.natural_key, *[F.col(c).alias(_stored(c)) for c in spec.update_cols]),
-            list(spec.natural_key), "left")
-    return rows
+def look_up_members(members: DataFrame, wh: Warehouse, spec: schemas.TableSpec) -> tuple[DataFrame, int]:
+    """The batch's members of a dimension with their warehouse id, NULL for new ones, and
+    whether they are new or have other values than are stored (``differs``);
+    and how many do. A member that is stored twice gives a row for each."""
+    stored = wh.read(spec.name).select(spec.id_col, *spec.natural_key,
+                                       *[F.col(c).alias(f"_stored_{c}") for c in spec.update_cols])
+    differs = F.col(spec.id_col).isNull()
+    for c in spec.update_cols:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
+    seen = Observation()
+    found = materialize(members.join(stored, list(spec.natural_key), "left").select(
+        "ref", spec.id_col, *spec.natural_key, *spec.update_cols, differs.alias("differs"))
+        .observe(seen, F.count_if("differs").alias("n")), f"members-{spec.name}")
+    return found, seen.get["n"]
 
 
-def differs(spec: schemas.TableSpec) -> Column:
-    """Whether a looked-up row's member is new or has other values than are stored."""
-    out = F.col(spec.id_col).isNull()
-    for c in spec.update_cols:
-        out = out | ~F.col(c).eqNullSafe(F.col(_stored(c)))
-    return out
+def member_changes(rows: DataFrame, members: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """The new and changed members among those of the staged ``rows``, with the
+    values of the latest row of each."""
+    latest = rows.groupBy(F.col(ref_col(spec)).alias("ref")).agg(
+        F.max(F.struct(*staging.LATEST_FIRST)).alias("_latest"))
+    return pick_per_key(members.join(latest, "ref"), [*spec.natural_key, spec.id_col], ["_latest"]) \
+        .filter("differs").select(spec.id_col, *spec.natural_key, *spec.update_cols)
 
 
-def member_changes(rows: DataFrame, spec: schemas.TableSpec) -> DataFrame:
-    """The new and changed members among looked-up rows, with the values of the
-    latest row of each."""
-    keys = [*spec.natural_key, spec.id_col]
-    values = [*spec.update_cols, *[_stored(c) for c in spec.update_cols]]
-    latest = pick_per_key(rows.select(*keys, *values, *staging.LATEST_FIRST), keys, staging.LATEST_FIRST)
-    return latest.filter(differs(spec)).select(spec.id_col, *spec.natural_key, *spec.update_cols)
+def member_ids(members: DataFrame, new: DataFrame | None, spec: schemas.TableSpec) -> DataFrame:
+    """The warehouse id for each reference, once the ``new`` members have theirs."""
+    if new is not None:
+        new = new.select(*spec.natural_key, F.col(spec.id_col).alias("_new_id"))
+        members = members.join(new, list(spec.natural_key), "left") \
+            .withColumn(spec.id_col, F.coalesce(spec.id_col, "_new_id"))
+    return members.select(F.col("ref").alias(ref_col(spec)), spec.id_col)
 
 
 def retry_quarantined(wh: Warehouse, orders: DataFrame, customers: DataFrame, since: dt.datetime,
@@ -215,37 +220,37 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch
     if latest is not None and batch_ts <= latest:
         raise StaleBatch(f"batch_ts {batch_ts} is not later than stored stamp {latest}")
 
-    # The looked-up batch feeds the quarantine, the dimensions and the facts;
+    # Descriptions of members are compared with the dimensions once per member. The
+    # orders, which are many more, are moved with references to them only.
+    members = {spec.name: look_up_members(
+        staging.customer_members(customers) if spec is schemas.CUSTOMER_SPEC else staging.order_members(orders, spec),
+        wh, spec) for spec in DIMENSIONS}
+    # The staged batch feeds the quarantine, the dimensions and the facts;
     # writing it once to the shared folder cuts the lineage back to the raw
     # extracts, so a lost executor does not re-run the deduplication.
     seen, is_usable = Observation(), F.size("reasons") == 0
-    batch = materialize(look_up_members(staging.staged_with_reasons(orders, customers), wh).observe(
-        seen, F.count_if(~is_usable).alias("unusable"),
-        *[F.count_if(is_usable & differs(spec)).alias(spec.name) for spec in DIMENSIONS]), "staged-batch")
-    found, pending = seen.get, []
-    if found["unusable"] or retried:
+    batch = materialize(staging.staged_refs(orders, members["d_customer"][0]).observe(
+        seen, F.count_if(~is_usable).alias("unusable")), "staged-batch")
+    pending = []
+    if seen.get["unusable"] or retried:
         path = wh.new_dir("quarantine")
-        # An order whose other members are stored twice is still one order.
-        aside = schemas.conform(staging.quarantine(batch).distinct().withColumn("load_dttm", ntz(batch_ts)),
-                                schemas.QUARANTINE)
+        aside = schemas.conform(staging.quarantine(batch).withColumn("load_dttm", ntz(batch_ts)), schemas.QUARANTINE)
         if retried:
             aside = aside.unionByName(wh.read("quarantine").join(batch.select("order_id"), "order_id", "left_anti"))
         aside.write.mode("errorifexists").parquet(path)
         pending.append(Version("quarantine", path) if retried else wh.slice_of("quarantine", path))
 
-    rows, counts = batch.filter(is_usable), []
+    usable, counts = batch.filter(is_usable).drop("reasons"), []
+    rows = usable
     for spec in DIMENSIONS:
-        if not found[spec.name]:
-            before = wh.row_count(spec.name)
-            counts.append((spec.name, before, 0, 0, before))
-            continue
-        merged = merge_changes(wh, spec.name, member_changes(rows, spec), batch_ts)
+        known, n_differ = members[spec.name]
+        before = wh.row_count(spec.name)
+        merged = Merged((spec.name, before, 0, 0, before))
+        if n_differ:
+            merged = merge_changes(wh, spec.name, member_changes(usable, known, spec), batch_ts)
         counts.append(merged.counts)
         pending += [merged.version] if merged.version else []
-        if merged.new is not None:
-            new = merged.new.select(*spec.natural_key, F.col(spec.id_col).alias("_new_id"))
-            rows = rows.join(new, list(spec.natural_key), "left") \
-                .withColumn(spec.id_col, F.coalesce(spec.id_col, "_new_id")).drop("_new_id")
+        rows = rows.join(member_ids(known, merged.new, spec), ref_col(spec), "left").drop(ref_col(spec))
 
     # The batch's range of creation dates lets the merge skip most of the fact.
     seen, created = Observation(), F.col("order_created_date")

@@ -71,19 +71,58 @@ def _any_null(cols: list[str]) -> F.Column:
     return out
 
 
+def _reasons(null_craftsman: F.Column, null_product: F.Column, null_customer: F.Column) -> F.Column:
+    """Why a row joined to its customer cannot be loaded."""
+    return F.filter(F.array(
+        F.when(F.col("_has_customer").isNull(), F.lit(ORPHAN)),
+        F.when(null_craftsman, F.lit(NULL_CRAFTSMAN)),
+        F.when(null_product, F.lit(NULL_PRODUCT)),
+        F.when(F.col("_has_customer").isNotNull() & null_customer,
+               F.lit(NULL_CUSTOMER))), lambda r: r.isNotNull()).alias("reasons")
+
+
 def staged_with_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every latest order version with its customer's columns (NULL if the
     customer is missing) and ``reasons``, an array, empty when usable."""
     cust = latest_customers(customers).select(
         "customer_id", *CUSTOMER_COLS, F.lit(True).alias("_has_customer"))
     joined = latest_orders(orders).join(cust, "customer_id", "left")
-    reasons = F.filter(F.array(
-        F.when(F.col("_has_customer").isNull(), F.lit(ORPHAN)),
-        F.when(_any_null(CRAFTSMAN_KEY), F.lit(NULL_CRAFTSMAN)),
-        F.when(_any_null(PRODUCT_KEY), F.lit(NULL_PRODUCT)),
-        F.when(F.col("_has_customer").isNotNull() & _any_null(CUSTOMER_KEY),
-               F.lit(NULL_CUSTOMER))), lambda r: r.isNotNull())
-    return joined.select(*STAGED_COLS, reasons.alias("reasons"))
+    return joined.select(*STAGED_COLS, _reasons(*map(_any_null, (CRAFTSMAN_KEY, PRODUCT_KEY, CUSTOMER_KEY))))
+
+
+def member_ref(spec: schemas.TableSpec) -> F.Column:
+    """What stands for an order's craftsman or product while orders are moved: a
+    128-bit hash of the natural key and the values; NULL if a key column is."""
+    cols = [*spec.natural_key, *spec.update_cols]
+    values = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+    return F.when(~_any_null(list(spec.natural_key)),
+                  F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b")))
+
+
+def order_members(orders: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """Each craftsman or product that the orders describe, once, with its ``ref``."""
+    return orders.select(*spec.natural_key, *spec.update_cols).distinct() \
+        .withColumn("ref", member_ref(spec)).filter(F.col("ref").isNotNull())
+
+
+def customer_members(customers: DataFrame) -> DataFrame:
+    """Each source customer's latest version; its source id is the ``ref``."""
+    return latest_customers(customers).select(F.col("customer_id").alias("ref"), *CUSTOMER_COLS)
+
+
+def staged_refs(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of ``staged_with_reasons`` with a ``d_craftsman_ref``, ``d_product_ref``
+    and ``d_customer_ref`` in place of the descriptions, which make up most of
+    an order's size. ``customers`` are those of ``customer_members``."""
+    refs = {"d_craftsman_ref": member_ref(schemas.CRAFTSMAN_SPEC), "d_product_ref": member_ref(schemas.PRODUCT_SPEC),
+            "d_customer_ref": F.col("customer_id")}
+    kept = ["order_created_date", "order_completion_date", "order_status", "delivered_at"]
+    latest = latest_per_key(orders.withColumns(refs), ["order_id"], "delivered_at", keep=[*kept, *refs])
+    known = customers.select(F.col("ref").alias("d_customer_ref"), F.lit(True).alias("_has_customer"),
+                             _any_null(CUSTOMER_KEY).alias("_null_customer")).distinct()
+    return latest.join(known, "d_customer_ref", "left").select(
+        "order_id", *kept, *refs, _reasons(F.col("d_craftsman_ref").isNull(), F.col("d_product_ref").isNull(),
+                                           F.col("_null_customer")))
 
 
 def quarantine(staged: DataFrame) -> DataFrame:

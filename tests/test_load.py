@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 
+from craftmart import schemas
 from craftmart.plans import incremental as inc
 from craftmart.plans import load
 from craftmart.plans import report as rep
+from craftmart.plans import staging
 from craftmart.plans.tables import read_sources
 from craftmart.sources.warehouse import Warehouse
 from tests.helpers import bag
@@ -74,3 +77,26 @@ def test_refresh_after_load_equals_rebuild(spark, loaded):
     star = [wh.read(n) for n in ("f_order", "d_product", "d_craftsman", "d_customer")]
     assert bag(wh.read_report().drop("id").collect()) == \
         bag(rep.customer_report(*star).drop("id").collect())
+
+
+def test_orders_move_without_descriptions(spark, odd_orders):
+    """Only references to members cross the network with the orders, and each
+    order is judged as it is with all its descriptions."""
+    orders, customers = odd_orders
+    staged = staging.staged_refs(orders, staging.customer_members(customers))
+    assert not {"product_description", "craftsman_address"} & set(staged.columns)
+    judged = lambda rows: bag(rows.selectExpr("order_id", "delivered_at", "concat_ws(',', reasons)").collect())
+    assert judged(staged) == judged(staging.staged_with_reasons(orders, customers))
+
+
+@pytest.fixture()
+def odd_orders(spark):
+    # Made-up orders: one resent, one without a customer, others with a NULL in a natural key.
+    day, at = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    order = lambda i, email, price, customer, hours=0: (
+        i, day, None, "created", 7, "Cal", "a road", day, email, 8, "bowl", "a bowl", "wood", price, customer,
+        at + dt.timedelta(hours=hours))
+    orders = [order(1, "cal@example.com", D(5), 1), order(1, "cal@example.com", D(6), 1, hours=3),
+              order(2, None, D(5), 1), order(3, "cal@example.com", None, 2), order(4, "cal@example.com", D(5), 3)]
+    people = [(1, "Ann", "b road", day, "ann@example.com", at), (2, "Bob", "c road", day, None, at)]
+    return spark.createDataFrame(orders, schemas.SOURCE_ORDERS), spark.createDataFrame(people, schemas.SOURCE_CUSTOMERS)
