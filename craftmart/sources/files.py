@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,10 @@ def check_files(spark: SparkSession, path: str, declared: StructType) -> None:
     """
     try:
         merged = spark.read.option("mergeSchema", True).parquet(path)
-    except PySparkException as err:
+    except (PySparkException, Py4JJavaError) as err:
+        # Spark may hand over this error as it comes from the JVM.
+        if isinstance(err, Py4JJavaError) and "CANNOT_MERGE_SCHEMAS" not in str(err):
+            raise
         raise SchemaMismatch(f"{path}: files differ in a column's type: {err}") from err
     check_schema(merged, declared, path)
     rows = merged.select(F.col("_metadata.file_path").alias("_file"), *declared.names)
