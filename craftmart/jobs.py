@@ -322,12 +322,9 @@ def _loaded(spark: SparkSession, folder: str, purpose: str,
 def resolve_keys(spark: SparkSession, folder: str,
                  batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
     """Fact candidates pointed at the merged dimensions' ids."""
-    wh, _ = _loaded(spark, folder, "resolve-keys", batch_ts)
-    facts = staging.stage_facts(staging.usable_rows(*read_sources(spark, folder)), batch_ts)
-    return load.resolve_keys(facts, wh.read("d_product"), wh.read("d_craftsman"),
-                             wh.read("d_customer")) \
-        .select("source_order_id", "product_id", "craftsman_id", "customer_id",
-                "order_created_date")
+    wh = Warehouse.from_folder(spark, new_work_dir(spark, "resolve-keys"), folder)
+    _, resolved = load.load_batch(wh, *read_sources(spark, folder), batch_ts)
+    return resolved.select("source_order_id", "product_id", "craftsman_id", "customer_id", "order_created_date")
 
 
 def merge_orders(spark: SparkSession, folder: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from craftmart import schemas
-from craftmart.plans import load, staging
+from craftmart.plans import load
 from craftmart.session import materialize
 from craftmart.sources.warehouse import Warehouse
 
@@ -30,15 +30,13 @@ def load_and_account(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     the fact as it was before. Raises ``RowsUnaccounted`` if rows are missing.
     """
     before = wh.read("f_order")
-    counts = {r.table_name: r for r in load.load_warehouse(wh, orders, customers, batch_ts).collect()}
+    loaded, resolved = load.load_batch(wh, orders, customers, batch_ts)
+    counts = {r.table_name: r for r in loaded.collect()}
 
     read = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies")) \
         .agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)), F.count_distinct("order_id")).first()
     n_rows, n_distinct, n_orders = read
-    usable = staging.usable_rows(orders, customers)
-    resolved = materialize(load.resolve_keys(
-        staging.stage_facts(usable, batch_ts), wh.read("d_product"), wh.read("d_craftsman"),
-        wh.read("d_customer")), "resolved-facts")
+    resolved = materialize(resolved, "resolved-facts")
     n_usable = resolved.agg(F.count_distinct("source_order_id")).first()[0]
 
     spec = schemas.ORDER_SPEC

@@ -55,20 +55,18 @@ def merge_customers(dim: DataFrame, rows: DataFrame, batch_ts: dt.datetime,
                            batch_ts, touch_unchanged, after)
 
 
-def resolve_keys(facts: DataFrame, products: DataFrame, craftsmen: DataFrame,
-                 customers: DataFrame) -> DataFrame:
-    """Fact candidates with the warehouse ids of their dimension rows.
+def resolve_keys(rows: DataFrame, ids: list[DataFrame]) -> DataFrame:
+    """Staged orders (``source_order_id``) with the warehouse ids of their customer,
+    craftsman and product in place of the references to them.
 
-    Inner equi-joins on the natural keys (exact comparison). Adaptive
-    execution splits the partition of a hot key (the wholesale customer)
-    across tasks; a dimension is broadcast only when measured small.
+    ``ids`` has a table from ``member_ids`` for each dimension, so orders are moved
+    without any description. Adaptive execution splits the partition of a hot
+    reference (the wholesale customer) across tasks.
     """
-    p = products.select("product_id", *staging.PRODUCT_KEY)
-    c = craftsmen.select("craftsman_id", *staging.CRAFTSMAN_KEY)
-    u = customers.select("customer_id", *staging.CUSTOMER_KEY)
-    return (facts.join(p, staging.PRODUCT_KEY, "inner")
-            .join(c, staging.CRAFTSMAN_KEY, "inner")
-            .join(u, staging.CUSTOMER_KEY, "inner"))
+    for known in ids:
+        ref = known.columns[0]
+        rows = rows.join(known, ref, "left").drop(ref)
+    return rows.withColumnRenamed("order_id", "source_order_id")
 
 
 def fact_source(resolved: DataFrame) -> DataFrame:
@@ -209,8 +207,15 @@ def retry_quarantined(wh: Warehouse, orders: DataFrame, customers: DataFrame, si
 def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch_ts: dt.datetime,
                    latest: dt.datetime | None = None, retried: bool = False) -> DataFrame:
     """Load one batch; return rows_before, inserted, updated and rows_after
-    per warehouse table. With ``retried``, the batch's orders that were in the
-    quarantine leave it unless they are unusable again.
+    per warehouse table."""
+    return load_batch(wh, orders, customers, batch_ts, latest, retried)[0]
+
+
+def load_batch(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch_ts: dt.datetime,
+               latest: dt.datetime | None = None, retried: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load one batch; return the counts of ``load_warehouse``, and the batch's usable
+    orders with their warehouse ids (see ``resolve_keys``). With ``retried``, the
+    batch's orders that were in the quarantine leave it unless they are unusable again.
 
     The batch stamp must be later than every stored stamp (``latest``, taken
     from the catalog's figures unless the caller has it), so the report's
@@ -240,8 +245,7 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch
         aside.write.mode("errorifexists").parquet(path)
         pending.append(Version("quarantine", path) if retried else wh.slice_of("quarantine", path))
 
-    usable, counts = batch.filter(is_usable).drop("reasons"), []
-    rows = usable
+    usable, counts, ids = batch.filter(is_usable).drop("reasons"), [], []
     for spec in DIMENSIONS:
         known, n_differ = members[spec.name]
         before = wh.row_count(spec.name)
@@ -250,11 +254,12 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch
             merged = merge_changes(wh, spec.name, member_changes(usable, known, spec), batch_ts)
         counts.append(merged.counts)
         pending += [merged.version] if merged.version else []
-        rows = rows.join(member_ids(known, merged.new, spec), ref_col(spec), "left").drop(ref_col(spec))
+        ids.append(member_ids(known, merged.new, spec))
+    resolved = resolve_keys(usable, ids)
 
     # The batch's range of creation dates lets the merge skip most of the fact.
     seen, created = Observation(), F.col("order_created_date")
-    facts = materialize(fact_source(rows.withColumnRenamed("order_id", "source_order_id")).observe(
+    facts = materialize(fact_source(resolved).observe(
         seen, F.min(created).alias("first"), F.max(created).alias("last")), "fact-source")
     merged = Merged(("f_order", wh.row_count("f_order"), 0, 0, wh.row_count("f_order")))
     if seen.get["first"] is not None:
@@ -269,4 +274,4 @@ def load_warehouse(wh: Warehouse, orders: DataFrame, customers: DataFrame, batch
     wh.publish_many([*pending, Version("load_history", None, max_stamp=batch_ts,
                                        loaded=[{"table_name": name, "inserted": new, "updated": changed}
                                                for name, _, new, changed, _ in counts])])
-    return small_table(wh.spark, counts, schemas.LOAD_COUNTS)
+    return small_table(wh.spark, counts, schemas.LOAD_COUNTS), resolved

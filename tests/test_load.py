@@ -89,6 +89,21 @@ def test_orders_move_without_descriptions(spark, odd_orders):
     assert judged(staged) == judged(staging.staged_with_reasons(orders, customers))
 
 
+def test_resolved_orders_are_references(spark, sf0001, tmp_path):
+    """A load hands on its orders with ids instead of descriptions, and the ids
+    lead to the members that the orders describe."""
+    wh = Warehouse.from_folder(spark, str(tmp_path / "wh"), sf0001)
+    orders, customers = read_sources(spark, sf0001)
+    _, resolved = load.load_batch(wh, orders, customers, TS)
+    assert not {"product_description", "craftsman_name", "customer_name"} & set(resolved.columns)
+    for name in ("d_product", "d_craftsman", "d_customer"):
+        spec = schemas.WAREHOUSE_SPECS[name]
+        resolved = resolved.join(wh.read(name).select(spec.id_col, *spec.natural_key), spec.id_col)
+    described = staging.stage_facts(staging.usable_rows(orders, customers), TS)
+    columns = ["source_order_id", *staging.FACT_NATURAL_KEY, "order_status", "delivered_at"]
+    assert bag(resolved.select(*columns).collect()) == bag(described.select(*columns).collect())
+
+
 @pytest.fixture()
 def odd_orders(spark):
     # Made-up orders: one resent, one without a customer, others with a NULL in a natural key.
