@@ -252,9 +252,9 @@ def stage_facts(spark: SparkSession, folder: str,
     return staging.stage_facts(staging.usable_rows(*read_sources(spark, folder)), batch_ts)
 
 
-def fact_key_collisions(spark: SparkSession, folder: str,
-                        batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
-    return staging.fact_key_collisions(stage_facts(spark, folder, batch_ts))
+def fact_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys that several source orders share, and the order the load keeps."""
+    return staging.fact_key_collisions(*read_sources(spark, folder))
 
 
 # -- merges and the load ------------------------------------------------------------

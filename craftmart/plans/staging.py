@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from craftmart import schemas
 from craftmart.functions import ntz
 from craftmart.operators.dedup import latest_per_key, pick_per_key
+from craftmart.session import materialize
 
 CUSTOMER_COLS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
 STAGED_COLS = [*schemas.SOURCE_ORDERS.names, *CUSTOMER_COLS]
@@ -167,14 +168,36 @@ def stage_facts(rows: DataFrame, batch_ts: dt.datetime) -> DataFrame:
                        ntz(batch_ts).alias("load_dttm"))
 
 
-def fact_key_collisions(facts: DataFrame) -> DataFrame:
-    """Fact natural keys held by several candidates, and the candidate kept
-    (latest delivery, then greatest source order id)."""
-    grouped = facts.groupBy(*FACT_NATURAL_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.struct("delivered_at", "source_order_id")).alias("_kept"))
-    return grouped.filter(F.col("n_rows") > 1).select(
-        *FACT_NATURAL_KEY, "n_rows", F.col("_kept.source_order_id").alias("kept_order_id"))
+def key_hash(cols: list[str]) -> F.Column:
+    """A 128-bit hash that stands for a natural key; NULL if one of its columns is."""
+    return F.when(~_any_null(cols), F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *cols).alias("b")))
+
+
+def fact_key_collisions(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact natural keys held by several usable orders, and the order kept
+    (latest delivery, then greatest source order id).
+
+    Orders are grouped by hashes of their keys. The keys themselves are read for the
+    few that collide.
+    """
+    made = [*PRODUCT_KEY, *CRAFTSMAN_KEY]
+    latest = latest_per_key(orders.withColumn("_made", key_hash(made)), ["order_id"], "delivered_at",
+                            keep=["delivered_at", "customer_id", "order_created_date", "_made"])
+    buyers = materialize(latest_customers(customers).withColumn("_buyer", key_hash(CUSTOMER_KEY))
+                         .where("_buyer is not null").select("customer_id", "_buyer", *CUSTOMER_KEY), "buyers")
+    found = materialize(
+        latest.where("_made is not null").join(buyers.select("customer_id", "_buyer"), "customer_id")
+        .groupBy("_made", "_buyer", "order_created_date").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max(F.struct("delivered_at", "order_id", "customer_id")).alias("_kept"))
+        .where("n_rows > 1").select("n_rows", "_kept.*"), "collisions")
+    # An order may have been delivered several times with the same values.
+    kept, row = found.alias("k"), orders.select("order_id", "delivered_at", "order_created_date", *made).alias("o")
+    same = F.col("k.order_id").eqNullSafe(F.col("o.order_id")) & \
+        F.col("k.delivered_at").eqNullSafe(F.col("o.delivered_at"))
+    return (row.join(kept, same).select("o.*", "k.n_rows", "k.customer_id").distinct()
+            .join(buyers, "customer_id")
+            .select(*FACT_NATURAL_KEY, "n_rows", F.col("order_id").alias("kept_order_id")))
 
 
 def quarantine_by_day(quarantined: DataFrame) -> DataFrame:

@@ -104,6 +104,22 @@ def test_resolved_orders_are_references(spark, sf0001, tmp_path):
     assert bag(resolved.select(*columns).collect()) == bag(described.select(*columns).collect())
 
 
+def test_collisions_read_descriptions_of_few_orders(spark):
+    """Keys are compared by hash; only orders that collide are read with their descriptions."""
+    # Made-up orders: 1 and 2 share a fact key, bought under two ids of one person; 2 came twice.
+    day, at = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    order = lambda i, product, customer: (i, day, None, "created", 7, "Cal", "a road", day, "cal@example.com", 8,
+                                          product, "clay", "pots", D(5), customer, at)
+    orders = spark.createDataFrame([order(1, "bowl", 1), order(2, "bowl", 2), order(2, "bowl", 2), order(3, "cup", 1),
+                                    order(4, "bowl", 3), order(5, None, 1), order(6, None, 1)], schemas.SOURCE_ORDERS)
+    people = spark.createDataFrame([(i, name, "b road", day, "ann@example.com", at)
+                                    for i, name in ((1, "Ann"), (2, "Ann"), (3, "ann"))], schemas.SOURCE_CUSTOMERS)
+    found = staging.fact_key_collisions(orders, people)
+    assert [tuple(r) for r in found.collect()] == [
+        ("bowl", "clay", D("5.00"), "Cal", "cal@example.com", "Ann", "ann@example.com", day, 2, 2)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture()
 def odd_orders(spark):
     # Made-up orders: one resent, one without a customer, others with a NULL in a natural key.
