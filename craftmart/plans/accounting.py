@@ -33,7 +33,10 @@ def load_and_account(wh: Warehouse, orders: DataFrame, customers: DataFrame,
     loaded, resolved = load.load_batch(wh, orders, customers, batch_ts)
     counts = {r.table_name: r for r in loaded.collect()}
 
-    read = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies")) \
+    # Rows are told apart by a 128-bit hash, so that whole rows need not be moved.
+    row = [*orders.columns, *[F.col(c).isNull() for c in orders.columns]]
+    read = orders.groupBy("order_id", F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b")) \
+        .agg(F.count(F.lit(1)).alias("_copies")) \
         .agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)), F.count_distinct("order_id")).first()
     n_rows, n_distinct, n_orders = read
     resolved = materialize(resolved, "resolved-facts")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from craftmart.plans import accounting, load
+from craftmart.plans import accounting, load, staging
 from craftmart.plans.tables import read_sources
 from craftmart.sources.warehouse import Warehouse
 
@@ -42,6 +42,18 @@ def test_rows_that_vanish_are_reported(spark, sf0001, tmp_path, monkeypatch):
         accounting.load_and_account(wh, *read_sources(spark, sf0001), SECOND)
 
 
+def test_accounting_stages_the_batch_once(spark, sf0001, tmp_path, monkeypatch):
+    """Every row is accounted for from what the load staged, without a second staging
+    of all orders with their descriptions."""
+    def again(*_):
+        raise AssertionError("staged again")
+    monkeypatch.setattr(staging, "staged_with_reasons", again)
+    wh = Warehouse.from_folder(spark, str(tmp_path / "wh"), sf0001)
+    orders, customers = read_sources(spark, sf0001)
+    found = accounting.load_and_account(wh, orders, customers, SECOND).collect()
+    assert sum(r.row_count for r in found) == orders.count()
+
+
 def test_a_small_load_rewrites_few_parts(spark, sf001, tmp_path):
     """With parts of 500 ids, ten old orders touch ten parts at most."""
     wh = Warehouse.from_folder(spark, str(tmp_path / "wh"), sf001)
