@@ -335,9 +335,10 @@ def merge_orders(spark: SparkSession, folder: str,
     p = wh.read("d_product").select("product_id", *staging.PRODUCT_KEY)
     c = wh.read("d_craftsman").select("craftsman_id", *staging.CRAFTSMAN_KEY)
     u = wh.read("d_customer").select("customer_id", *staging.CUSTOMER_KEY)
-    # A fact whose dimension row is missing stays, without its names.
-    return (f.join(p, "product_id", "left").join(c, "craftsman_id", "left")
-            .join(u, "customer_id", "left")
+    # A fact whose dimension row is missing stays, without its names. Products come
+    # last, so that their descriptions, the longest texts, aren't moved again.
+    return (f.join(c, "craftsman_id", "left").join(u, "customer_id", "left")
+            .join(p, "product_id", "left")
             .select("order_id", *staging.PRODUCT_KEY, *staging.CRAFTSMAN_KEY,
                     *staging.CUSTOMER_KEY, "order_created_date", "order_completion_date",
                     "order_status", "load_dttm"))

@@ -9,6 +9,7 @@ import io
 
 import pytest
 
+from craftmart import jobs
 from craftmart.plans import incremental as inc
 from craftmart.plans import report as rep
 from craftmart.plans import staging
@@ -67,3 +68,9 @@ def test_same_report_without_broadcasts(spark, sf0001):
         assert bag(rep.customer_report(*star.parts()).collect()) == with_broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_product_descriptions_are_joined_last(spark, sf0001):
+    """The longest texts of the merged orders are not moved through further joins."""
+    plan = jobs.merge_orders(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "(product_id" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
