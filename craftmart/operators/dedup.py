@@ -21,10 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _row_struct(df: DataFrame, cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def row_fingerprint(cols: Sequence[str]) -> Column:
     """A 64-bit hash of a row's values; NULL positions are hashed too, so
     rows that differ only in where their NULLs are get different hashes."""
@@ -38,11 +34,11 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
     whatever the partitioning or the input order.
     """
     others = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                    _row_struct(df, others).alias("_row"))
+    # Each column once, since this struct is what the shuffle moves.
+    rank = F.struct(*order_cols, *[c for c in others if c not in order_cols])
     picked = df.groupBy(*keys).agg(F.max(rank).alias("_best"))
     return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_best._row.{c}").alias(c) for c in others]
+                         *[F.col(f"_best.{c}").alias(c) for c in others]
                          ).select(*df.columns)
 
 
@@ -62,9 +58,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     fp = row_fingerprint([c for c in df.columns if c not in keys])
     columns = df.columns if keep is None else [*keys, *keep]
     others = [c for c in columns if c not in keys]
-    hi = F.struct(F.col(order_col).alias("_t"), fp.alias("_h"),
-                  _row_struct(df, others).alias("_row"))
-    lo = F.struct(F.col(order_col).alias("_t"), F.bitwise_not(fp).alias("_h"))
+    hi = F.struct(order_col, fp.alias("_h"), *[c for c in others if c != order_col])
+    lo = F.struct(order_col, F.bitwise_not(fp).alias("_h"))
     picked = df.groupBy(*keys).agg(F.max(hi).alias("_hi"), F.max(lo).alias("_lo"))
     if check_ties:
         conflict = F.col("_hi._h") != F.bitwise_not(F.col("_lo._h"))
@@ -73,5 +68,5 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                 F.lit(f"differing rows share the latest {order_col} for "),
                 F.to_json(F.struct(*[F.col(k) for k in keys]))))))
     return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_hi._row.{c}").alias(c) for c in others]
+                         *[F.col(f"_hi.{c}").alias(c) for c in others]
                          ).select(*columns)

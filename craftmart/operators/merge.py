@@ -97,22 +97,25 @@ def unique_source(source: DataFrame, keys: Sequence[str],
 
 
 def merge_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                update_cols: Sequence[str], id_col: str, checked: bool = False) -> DataFrame:
+                update_cols: Sequence[str], id_col: str, checked: bool = False,
+                large: bool = False) -> DataFrame:
     """The rows a type-1 merge would write: source rows whose key is new
     (``id_col`` NULL) or whose values differ from a matching target row
     (that row's id). A key the target holds twice yields both ids. NULL
     keys never match. Only key, id and value columns of the target are read.
 
-    The source is used twice, so it should be a stored table. Two source rows with
-    one key fail the merge; ``checked`` says that there are none.
+    The source is used twice, so it should be a stored table, unless it is ``large``:
+    then it is used once, and one grouped by ``keys`` is not moved again. Two source
+    rows with one key fail the merge; ``checked`` says that there are none.
     """
     keys = list(keys)
     src = source.select(*keys, *update_cols) if checked else unique_source(source, keys, update_cols)
-    # The target is cut to the batch's keys first. They are the right side of a
-    # semi-join, which Spark broadcasts when they measure small, so that a large
-    # target isn't shuffled for a small batch.
-    old = (target.select(id_col, *keys, *[F.col(c).alias(f"_old_{c}") for c in update_cols])
-           .join(source.select(*keys), keys, "left_semi"))
+    old = target.select(id_col, *keys, *[F.col(c).alias(f"_old_{c}") for c in update_cols])
+    if not large:
+        # The target is cut to the batch's keys first. They are the right side of a
+        # semi-join, which Spark broadcasts when they measure small, so that a large
+        # target isn't shuffled for a small batch.
+        old = old.join(source.select(*keys), keys, "left_semi")
     joined = src.join(old, keys, "left")
     changed = F.lit(False)
     for c in update_cols:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from craftmart import schemas
 from craftmart.functions import ntz
-from craftmart.operators.dedup import latest_per_key, pick_per_key
+from craftmart.operators.dedup import latest_per_key, pick_per_key, row_fingerprint
 from craftmart.session import materialize
 
 CUSTOMER_COLS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
@@ -93,11 +93,14 @@ def staged_with_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def member_ref(spec: schemas.TableSpec) -> F.Column:
     """What stands for an order's craftsman or product while orders are moved: a
-    128-bit hash of the natural key and the values; NULL if a key column is."""
-    cols = [*spec.natural_key, *spec.update_cols]
-    values = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
-    return F.when(~_any_null(list(spec.natural_key)),
-                  F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b")))
+    64-bit hash of the natural key and the values; NULL if a key column is."""
+    return F.when(~_any_null(list(spec.natural_key)), row_fingerprint([*spec.natural_key, *spec.update_cols]))
+
+
+def share_refs(members: DataFrame, spec: schemas.TableSpec) -> bool:
+    """Whether different members have the same ``ref``, told by a second hash."""
+    second = F.xxhash64(F.lit(1), *spec.natural_key, *spec.update_cols)
+    return not members.groupBy("ref").agg((F.min(second) != F.max(second)).alias("shared")).where("shared").isEmpty()
 
 
 def order_members(orders: DataFrame, spec: schemas.TableSpec) -> DataFrame:

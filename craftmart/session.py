@@ -101,7 +101,8 @@ def materialize(df, purpose: str, partition_by: str | None = None):
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     work_tables.append(path)
-    writer = df.write.mode("errorifexists")
+    # Work tables are read once or twice, by Spark alone: the smaller codec pays.
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

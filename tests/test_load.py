@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from craftmart import schemas
 from craftmart.plans import incremental as inc
@@ -13,6 +14,7 @@ from craftmart.plans import load
 from craftmart.plans import report as rep
 from craftmart.plans import staging
 from craftmart.plans.tables import read_sources
+from craftmart.session import work_tables
 from craftmart.sources.warehouse import Warehouse
 from tests.helpers import bag
 
@@ -104,6 +106,27 @@ def test_resolved_orders_are_references(spark, sf0001, tmp_path):
     assert bag(resolved.select(*columns).collect()) == bag(described.select(*columns).collect())
 
 
+def test_many_orders_are_merged_without_being_stored_again(spark, sf0001, tmp_path, monkeypatch):
+    """The fact is the same as from a batch whose orders are written and matched by their keys first."""
+    def fact(name):
+        wh, first = Warehouse.from_folder(spark, str(tmp_path / name), sf0001), len(work_tables)
+        load.load_warehouse(wh, *read_sources(spark, sf0001), TS)
+        return bag(wh.read("f_order").collect()), [t for t in work_tables[first:] if "fact-source" in t]
+    few, stored = fact("few")
+    monkeypatch.setattr(load, "MANY_ORDERS", 0)
+    assert stored and fact("many") == (few, [])
+
+
+def test_members_sharing_a_hash_stop_the_load(spark, odd_orders, tmp_path, monkeypatch):
+    """Orders are moved with a hash of their product, which must stand for one product only."""
+    orders, customers = odd_orders
+    monkeypatch.setattr(load, "FEW_MEMBERS", 0)
+    load.load_warehouse(Warehouse(spark, str(tmp_path / "wh")), orders, customers, TS)
+    monkeypatch.setattr(staging, "member_ref", lambda spec: F.lit(1).cast("long"))
+    with pytest.raises(load.SharedReference):
+        load.load_warehouse(Warehouse(spark, str(tmp_path / "other")), orders, customers, TS)
+
+
 def test_collisions_read_descriptions_of_few_orders(spark):
     """Keys are compared by hash; only orders that collide are read with their descriptions."""
     # Made-up orders: 1 and 2 share a fact key, bought under two ids of one person; 2 came twice.
